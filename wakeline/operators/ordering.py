@@ -61,3 +61,24 @@ def order_tracks(df: DataFrame, carry: Sequence[str] = (), key: str = "ship",
     if carry:
         drop.append("_prev_last")
     return out.drop(*drop)
+
+
+def position_in_group(df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str],
+                      out: str = "pos") -> DataFrame:
+    """0-based position of each row within ``group``, ordered by (``bucket``, ``order``).
+
+    The same split as ``order_tracks``: rows are ranked inside each
+    (group, bucket) and bucket sizes give the offsets, so a group holding a
+    large share of all rows is spread over its buckets.
+    """
+    group, order = list(group), list(order)
+    part = [*group, bucket]
+    within = Window.partitionBy(*part).orderBy(*order)
+    counts = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    across = Window.partitionBy(*group).orderBy(bucket)
+    offsets = counts.select(*part, F.coalesce(
+        F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    ranked = df.withColumn("_rn", F.row_number().over(within))
+    return (ranked.join(offsets, part, "inner")
+            .withColumn(out, F.col("_offset") + F.col("_rn") - 1)
+            .drop("_rn", "_offset"))

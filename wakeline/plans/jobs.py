@@ -307,3 +307,35 @@ def track_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def track_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.file_audit(T.read_track_files(spark, root), _points(spark, root))
+
+
+# -- approximate quantiles, embeddings, exploration ---------------------------
+
+def approx_track_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
+    """Quartiles of speed, latitude and longitude from mergeable sketches.
+
+    ``percentile_approx`` keeps a bounded summary per vessel and merges it
+    map-side; its rank error is at most n / ``accuracy``.
+    """
+    reports = _reports(spark, root)
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    agg = reports.groupBy("ship").agg(*[
+        F.percentile_approx(c, probs, accuracy).alias(c) for c in ("v", "lat", "lon")])
+    return agg.select("ship", *[F.col(c)[i].alias(f"{c}_{p}") for c in ("v", "lat", "lon")
+                                for i, p in enumerate((25, 50, 75))])
+
+
+def track_embedding(spark: SparkSession, root: str) -> DataFrame:
+    """A learned vector per vessel from the grid cells its track passes through."""
+    from wakeline.learning.embedding import track_embeddings
+    return track_embeddings(cleaning.valid_reports(_points(spark, root)))
+
+
+def eda_vessel_profile(spark: SparkSession, root: str, ships: list[int] | None = None) -> DataFrame:
+    """A one-row exploration profile of each chosen vessel (default: one per class)."""
+    reports = _reports(spark, root)
+    if ships is None:
+        first = labels.vessel_first_point(_reports(spark, root, T.TRAIN))
+        ships = [int(r.ship) for r in labels.vessel_labels(first).groupBy("type")
+                 .agg(F.min("ship").alias("ship")).collect()]
+    return profile.vessel_profile(with_xy(reports), ships)

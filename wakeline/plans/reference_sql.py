@@ -83,7 +83,7 @@ classes AS (
 """.replace("__K__", repr(_K)).replace("__E__", repr(_E))
 
 
-def _with(body: str) -> str:
+def with_common_tables(body: str) -> str:
     return "WITH " + _BASE + body
 
 
@@ -110,16 +110,16 @@ def _stats(c: str) -> str:
             f"stddev_samp({c}) AS {c}_std, sum({c}) AS {c}_sum, count({c}) AS {c}_count")
 
 
-UNION_POINTS_SQL = _with("SELECT * FROM pts")
+UNION_POINTS_SQL = with_common_tables("SELECT * FROM pts")
 
-DEDUPE_REPORTS_SQL = _with("""
+DEDUPE_REPORTS_SQL = with_common_tables("""
 SELECT ship, lat, lon, v, d, time, type, src_file, line_no, count(*) AS copies
 FROM train_points GROUP BY ALL""")
 
-VALID_REPORTS_SQL = _with("""
+VALID_REPORTS_SQL = with_common_tables("""
 SELECT split, ship, src_file, line_no, seq, lat, lon, v, d, time, ts, type FROM valid""")
 
-QUARANTINED_REPORTS_SQL = _with("""
+QUARANTINED_REPORTS_SQL = with_common_tables("""
 SELECT split, src_file, line_no, ship, time AS raw_time,
        CASE WHEN ts IS NULL THEN 'bad_time'
             WHEN lat IS NULL OR NOT (lat BETWEEN -90 AND 90) THEN 'bad_lat'
@@ -128,66 +128,66 @@ FROM parsed
 WHERE ts IS NULL OR lat IS NULL OR NOT (lat BETWEEN -90 AND 90)
    OR lon IS NULL OR NOT (lon BETWEEN -180 AND 180)""")
 
-PARSED_REPORT_TIME_SQL = _with("""
+PARSED_REPORT_TIME_SQL = with_common_tables("""
 SELECT src_file, line_no, ship, time, ts, CAST(day(ts) AS INTEGER) AS day,
        CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute,
        CAST(second(ts) AS INTEGER) AS second, CAST(ts AS DATE) AS date
 FROM parsed""")
 
-MERCATOR_XY_SQL = _with("""
+MERCATOR_XY_SQL = with_common_tables("""
 SELECT src_file, line_no, ship, lon, lat, __K__ * radians(lon) AS x,
        CASE WHEN abs(lat) < 90 THEN __K__ * (atanh(sin(radians(lat)))
             - __E__ * atanh(__E__ * sin(radians(lat)))) END AS y
 FROM lines""".replace("__K__", repr(_K)).replace("__E__", repr(_E)))
 
-VESSEL_FIRST_POINT_SQL = _with("""
+VESSEL_FIRST_POINT_SQL = with_common_tables("""
 SELECT ship, lat, lon, CASE WHEN isnan(v) THEN NULL ELSE v END AS v,
        CASE WHEN isnan(d) THEN NULL ELSE d END AS d, time, type, src_file, line_no
 FROM valid WHERE seq = 1""")
 
-ENCODED_LABELS_SQL = _with("SELECT type, label, first_ship, vessels FROM classes")
+ENCODED_LABELS_SQL = with_common_tables("SELECT type, label, first_ship, vessels FROM classes")
 
-CLASS_SHARE_SQL = _with("""
+CLASS_SHARE_SQL = with_common_tables("""
 SELECT type, count(*) AS vessels, count(*) / sum(count(*)) OVER () AS share,
        CAST(row_number() OVER (ORDER BY count(*) DESC, type) AS INTEGER) AS rank
 FROM train_first GROUP BY type""")
 
-LABEL_CONSISTENCY_SQL = _with("""
+LABEL_CONSISTENCY_SQL = with_common_tables("""
 SELECT v.ship, f.type AS first_type, list_sort(list(DISTINCT v.type)) AS types,
        count(*) FILTER (WHERE v.type <> f.type) AS rows_other
 FROM valid v JOIN train_first f USING (ship)
 WHERE v.split = 'train'
 GROUP BY v.ship, f.type HAVING count(DISTINCT v.type) >= 2""")
 
-GROUP_STATS_SQL = _with("SELECT ship, " + ", ".join(_stats(c) for c in ("lat", "lon", "v", "d"))
+GROUP_STATS_SQL = with_common_tables("SELECT ship, " + ", ".join(_stats(c) for c in ("lat", "lon", "v", "d"))
                         + " FROM valid GROUP BY ship")
 
-GROUP_SKEW_SQL = _with("SELECT ship, " + ", ".join(f"{_skew(c)} AS {c}_skew" for c in ("lat", "lon", "v", "d"))
+GROUP_SKEW_SQL = with_common_tables("SELECT ship, " + ", ".join(f"{_skew(c)} AS {c}_skew" for c in ("lat", "lon", "v", "d"))
                        + " FROM valid GROUP BY ship")
 
-GROUP_QUANTILES_SQL = _with("SELECT ship, " + ", ".join(
+GROUP_QUANTILES_SQL = with_common_tables("SELECT ship, " + ", ".join(
     f"quantile_cont({c}, {p / 100}) AS {c}_{p}" for c in ("lat", "lon", "v", "d") for p in (25, 50, 75))
     + " FROM valid GROUP BY ship")
 
-LAT_LON_COV_CORR_SQL = _with(f"""
+LAT_LON_COV_CORR_SQL = with_common_tables(f"""
 SELECT ship, {_cov('lat', 'lon')} AS lon_lat_cov, {_corr('lat', 'lon')} AS lon_lat_corr,
        {_cov('x', 'y')} AS xy_cov, {_corr('x', 'y')} AS xy_corr
 FROM valid GROUP BY ship""")
 
-DISTINCT_DAYS_SQL = _with("SELECT ship, count(DISTINCT day(ts)) AS day_nunique FROM valid GROUP BY ship")
+DISTINCT_DAYS_SQL = with_common_tables("SELECT ship, count(DISTINCT day(ts)) AS day_nunique FROM valid GROUP BY ship")
 
-MODE_HOUR_SQL = _with("""
+MODE_HOUR_SQL = with_common_tables("""
 SELECT ship, CAST(hour AS INTEGER) AS mode_hour, n AS n_at_mode FROM (
   SELECT ship, hour(ts) AS hour, count(*) AS n,
          row_number() OVER (PARTITION BY ship ORDER BY count(*) DESC, hour(ts)) AS r
   FROM valid GROUP BY ship, hour(ts)) WHERE r = 1""")
 
-TIME_SPAN_SQL = _with("""
+TIME_SPAN_SQL = with_common_tables("""
 SELECT ship, date_diff('second', min(ts), max(ts)) AS dif_time,
        date_diff('second', min(ts), max(ts)) % 86400 AS dif_second
 FROM valid GROUP BY ship""")
 
-BBOX_FEATURES_SQL = _with("""
+BBOX_FEATURES_SQL = with_common_tables("""
 SELECT ship, max(lat) - min(lat) AS lat_max_lat_min, max(lon) - min(lat) AS lon_max_lat_min,
        max(lon) - min(lon) AS lon_max_lon_min, max(lat) - min(lon) AS lat_max_lon_min,
        (max(lat) - min(lat)) / CASE WHEN max(lon) - min(lon) = 0 THEN 1e-3 ELSE max(lon) - min(lon) END
@@ -195,74 +195,74 @@ SELECT ship, max(lat) - min(lat) AS lat_max_lat_min, max(lon) - min(lat) AS lon_
        (max(lon) - min(lon)) * (max(lat) - min(lat)) AS lat_lon_area
 FROM valid GROUP BY ship""")
 
-BBOX_FEATURES_PLANAR_SQL = _with("""
+BBOX_FEATURES_PLANAR_SQL = with_common_tables("""
 SELECT ship, max(x) - min(x) AS x_max_x_min, max(y) - min(y) AS y_max_y_min,
        max(y) - min(x) AS y_max_x_min, max(x) - min(y) AS x_max_y_min,
        (max(y) - min(y)) / CASE WHEN max(x) - min(x) = 0 THEN 1e-3 ELSE max(x) - min(x) END AS slope,
        (max(x) - min(x)) * (max(y) - min(y)) AS area
 FROM valid GROUP BY ship""")
 
-STEP_DISTANCE_STATS_SQL = _with("""
+STEP_DISTANCE_STATS_SQL = with_common_tables("""
 SELECT ship, avg(diff_dis) AS diff_dis_mean, max(diff_dis) AS diff_dis_max,
        avg(sqrt(diff_x * diff_x + diff_y * diff_y)) AS dis_mean,
        max(sqrt(diff_x * diff_x + diff_y * diff_y)) AS dis_max,
        min(sqrt(diff_x * diff_x + diff_y * diff_y)) AS dis_min
 FROM geo GROUP BY ship""")
 
-STEP_RATIO_STATS_SQL = _with("""
+STEP_RATIO_STATS_SQL = with_common_tables("""
 SELECT ship, avg(diff_lon_over_lat) AS diff_lon_over_lat_mean,
        max(diff_lon_over_lat) AS diff_lon_over_lat_max, min(diff_lon_over_lat) AS diff_lon_over_lat_min
 FROM geo GROUP BY ship""")
 
-STEP_RATE_STATS_SQL = _with("SELECT ship, " + ", ".join(
+STEP_RATE_STATS_SQL = with_common_tables("SELECT ship, " + ", ".join(
     f"avg({c}_time_seconds) AS {c}_time_seconds_mean, min({c}_time_seconds) AS {c}_time_seconds_min"
     for c in ("diff_dis", "diff_lon", "diff_lat", "diff_v", "diff_d")) + " FROM geo GROUP BY ship")
 
-STEP_FLAG_SHARES_SQL = _with("SELECT ship, " + ", ".join(
+STEP_FLAG_SHARES_SQL = with_common_tables("SELECT ship, " + ", ".join(
     [f"avg(diff_{c}_zero) AS diff_{c}_zero_mean" for c in ("lon", "lat", "v", "d")]
     + [f"avg(diff_{c}_pos) AS diff_{c}_pos_mean" for c in ("lon", "lat", "v", "d")])
     + " FROM geo GROUP BY ship")
 
-STEP_FLAG_SHARES_PLANAR_SQL = _with("SELECT s.ship, " + ", ".join(
+STEP_FLAG_SHARES_PLANAR_SQL = with_common_tables("SELECT s.ship, " + ", ".join(
     [f"avg({c}_pos) AS {c}_pos_mean" for c in ("x", "y")]
     + [f"avg({c}_zero) AS {c}_zero_mean" for c in ("x", "y", "v", "d", "lon", "lat")])
     + " FROM (SELECT DISTINCT ship FROM valid) s LEFT JOIN planar USING (ship) GROUP BY s.ship")
 
-VESSEL_MOTION_SUMMARY_SQL = _with("""
+VESSEL_MOTION_SUMMARY_SQL = with_common_tables("""
 SELECT ship, count(*) AS n, max(lat) - min(lat) AS lat_range, max(lon) - min(lon) AS lon_range,
        (max(lat) - min(lat)) * (max(lon) - min(lon)) AS area, avg(v) AS v_mean,
        quantile_cont(v, 0.5) AS v_50, avg(diff_dis) AS diff_dis_mean, max(diff_dis) AS diff_dis_max,
        avg(CASE WHEN diff_dis = 0 THEN 1 ELSE 0 END) AS still_share
 FROM geo GROUP BY ship""")
 
-STEP_DIFF_SQL = _with("SELECT ship, src_file, line_no, diff_lon, diff_lat, diff_v, diff_d FROM steps")
+STEP_DIFF_SQL = with_common_tables("SELECT ship, src_file, line_no, diff_lon, diff_lat, diff_v, diff_d FROM steps")
 
-STEP_SECONDS_SQL = _with("SELECT ship, src_file, line_no, time_seconds FROM steps")
+STEP_SECONDS_SQL = with_common_tables("SELECT ship, src_file, line_no, time_seconds FROM steps")
 
-STEP_METRICS_GEO_SQL = _with("""
+STEP_METRICS_GEO_SQL = with_common_tables("""
 SELECT ship, src_file, line_no, time_seconds, diff_dis, diff_lon_over_lat, diff_dis_time_seconds,
        diff_lon_time_seconds, diff_lat_time_seconds, diff_v_time_seconds, diff_d_time_seconds,
        diff_lon_zero, diff_lat_zero, diff_v_zero, diff_d_zero,
        diff_lon_pos, diff_lat_pos, diff_v_pos, diff_d_pos
 FROM geo""")
 
-STEP_DIFF_DROP_FIRST_SQL = _with("""
+STEP_DIFF_DROP_FIRST_SQL = with_common_tables("""
 SELECT ship, src_file, line_no, diff_x, diff_y, diff_d, diff_v, diff_lon, diff_lat
 FROM steps WHERE prev_ts IS NOT NULL""")
 
-STEP_METRICS_PLANAR_SQL = _with("""
+STEP_METRICS_PLANAR_SQL = with_common_tables("""
 SELECT ship, src_file, line_no, dis, x_pos, y_pos, x_zero, y_zero, v_zero, d_zero, lon_zero, lat_zero
 FROM planar""")
 
-DAILY_POINT_COUNTS_SQL = _with(
+DAILY_POINT_COUNTS_SQL = with_common_tables(
     "SELECT ship, CAST(ts AS DATE) AS date, count(*) AS reports FROM valid GROUP BY ALL")
 
-PREVIEW_TRACK_ROWS_SQL = _with("""
+PREVIEW_TRACK_ROWS_SQL = with_common_tables("""
 SELECT ship, CAST(rn AS INTEGER) AS rn, lat, lon, v, d, time, type, src_file, line_no FROM (
   SELECT *, row_number() OVER (PARTITION BY ship ORDER BY src_file, line_no) AS rn FROM lines)
 WHERE rn <= 5""")
 
-TRACK_QUALITY_REPORT_SQL = _with("""
+TRACK_QUALITY_REPORT_SQL = with_common_tables("""
 , copies AS (SELECT ship, src_file, line_no, count(*) AS n FROM pts GROUP BY ALL),
 load AS (SELECT ship, count(*) AS lines, sum(n - 1) AS loaded_twice FROM copies GROUP BY ship),
 bad AS (SELECT ship, count(*) FILTER (WHERE ts IS NULL) AS bad_time FROM parsed GROUP BY ship),
@@ -286,7 +286,7 @@ SELECT ship, lines, loaded_twice, coalesce(bad_time, 0) AS bad_time, coalesce(st
        coalesce(null_d, 0) AS null_d, coalesce(zero_fix, 0) AS zero_fix
 FROM load LEFT JOIN bad USING (ship) LEFT JOIN st USING (ship)""")
 
-TRACK_FILE_AUDIT_SQL = _with("""
+TRACK_FILE_AUDIT_SQL = with_common_tables("""
 , per_file AS (
   SELECT src_file, count(*) AS rows, count(DISTINCT line_no) AS distinct_lines,
          min(ship) AS s_min, max(ship) AS s_max, min(split) AS src_split
@@ -322,9 +322,9 @@ SELECT g.ship, g.col, g.bin, g.lo0 + g.bin * (g.hi0 - g.lo0) / 10 AS lo,
 FROM grid g LEFT JOIN binned b USING (ship, col, bin)"""
 
 
-VALUE_HISTOGRAM_SQL = _with(_histogram_sql("valid", ["v", "d"]))
+VALUE_HISTOGRAM_SQL = with_common_tables(_histogram_sql("valid", ["v", "d"]))
 
-TIME_HISTOGRAM_SQL = _with(
+TIME_HISTOGRAM_SQL = with_common_tables(
     ", tparts AS (SELECT ship, day(ts) AS day, hour(ts) AS hour, minute(ts) AS minute, "
     "second(ts) AS second FROM valid)" + _histogram_sql("tparts", ["day", "hour", "minute", "second"]))
 
@@ -337,17 +337,17 @@ def _corr_matrix_sql() -> str:
             n = f"count(CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN 1 END)"
             parts.append(f"SELECT ship, '{a}' AS col_a, '{b}' AS col_b, {_corr(a, b)} AS corr, "
                          f"{n} AS n_pairs FROM valid GROUP BY ship")
-    return _with(" UNION ALL ".join(parts))
+    return with_common_tables(" UNION ALL ".join(parts))
 
 
 CORR_MATRIX_SQL = _corr_matrix_sql()
 
-TRACK_PATH_SQL = _with("""
+TRACK_PATH_SQL = with_common_tables("""
 SELECT ship, count(*) AS n, list(lon ORDER BY seq) AS lon, list(lat ORDER BY seq) AS lat,
        list(x ORDER BY seq) AS x, list(y ORDER BY seq) AS y
 FROM valid GROUP BY ship""")
 
-ATTACH_FEATURE_BLOCK_SQL = _with("""
+ATTACH_FEATURE_BLOCK_SQL = with_common_tables("""
 , q AS (SELECT ship, quantile_cont(lon, 0.25) AS lon_25, quantile_cont(lon, 0.5) AS lon_50,
               quantile_cont(lon, 0.75) AS lon_75, quantile_cont(lat, 0.25) AS lat_25,
               quantile_cont(lat, 0.5) AS lat_50, quantile_cont(lat, 0.75) AS lat_75,
@@ -399,3 +399,10 @@ REFERENCE_SQL = {
     "track_path": TRACK_PATH_SQL,
     "attach_feature_block": ATTACH_FEATURE_BLOCK_SQL,
 }
+
+STREAM_VESSEL_STATS_SQL = with_common_tables("""
+SELECT ship, count(*) AS reports, min(lat) AS lat_min, max(lat) AS lat_max, min(lon) AS lon_min,
+       max(lon) AS lon_max, avg(v) AS v_mean, min(ts) AS first_ts, max(ts) AS last_ts
+FROM valid GROUP BY ship""")
+
+REFERENCE_SQL["stream_vessel_stats"] = STREAM_VESSEL_STATS_SQL
