@@ -22,6 +22,7 @@ from wakeline.learning import boosting as B
 from wakeline.learning.evaluation import ensemble_average
 from wakeline.learning.folds import stratified_folds
 from wakeline.functions.stats import argmax_index
+from wakeline.session import committed
 
 ROWS_PER_TRAINING_PARTITION = 200_000
 
@@ -35,14 +36,6 @@ class CrossValidation:
     models: list[list]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def _training_partitions(n_rows: int) -> int:
     return max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
 
@@ -86,7 +79,7 @@ def _cross_validate(train_inputs: DataFrame, test_inputs: DataFrame, columns: Se
     spark = train_inputs.sparkSession
     score = score or B.class_probabilities
     folds_path, data_path, runs_path = f"{store}/folds", f"{store}/data", f"{store}/runs"
-    if not _exists(spark, runs_path):
+    if not committed(spark, runs_path):
         labelled = train_inputs.where(F.col(label).isNotNull())
         stratified_folds(labelled, k, seed, key, label).write.mode("overwrite").parquet(folds_path)
         folds = spark.read.parquet(folds_path)

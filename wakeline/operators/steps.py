@@ -28,13 +28,30 @@ def with_xy(df: DataFrame) -> DataFrame:
     return df.withColumn("x", mercator_x("lon")).withColumn("y", mercator_y("lat"))
 
 
+TRACK_CARRY = MOTION_COLUMNS + ["time"]
+
+
 def ordered_motion(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid reports with ``seq`` and the previous report's motion columns.
 
-    ``extra`` names further columns whose previous value is wanted.
+    ``extra`` names further columns whose previous value is wanted. A table
+    that already carries them (see ``track_table``) is returned as it is.
+    """
+    wanted = MOTION_COLUMNS + list(extra)
+    if "seq" in valid.columns and all(f"prev_{c}" in valid.columns for c in wanted):
+        return valid
+    base = valid.drop("seq", *[c for c in valid.columns if c.startswith("prev_")])
+    return order_tracks(base, carry=wanted)
+
+
+def track_table(reports: DataFrame) -> DataFrame:
+    """Valid reports in track order with each report's predecessor values.
+
+    Adds ``seq`` and ``prev_<c>`` for lon, lat, v, d, ts and time. Written
+    once, it lets every step and feature job run as a scan and an
+    aggregation, with no ordering work of its own.
     """
-    base = valid.drop("seq") if "seq" in valid.columns else valid
-    return order_tracks(base, carry=MOTION_COLUMNS + list(extra))
+    return order_tracks(reports, carry=TRACK_CARRY)
 
 
 def _diff(c: str) -> Column:

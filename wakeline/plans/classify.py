@@ -32,8 +32,9 @@ from wakeline.learning import boosting as B
 from wakeline.learning.crossval import CrossValidation, ForestSettings, cross_validate_boosted, cross_validate_forest
 from wakeline.learning.evaluation import confusion_counts, macro_f1
 from wakeline.learning.importance import rank_importance, split_counts
-from wakeline.operators import cleaning, features, labels
-from wakeline.session import work_dir
+from wakeline.operators import features, labels
+from wakeline.plans.jobs import input_fingerprint, track_reports
+from wakeline.session import committed, keyed_work_path
 from wakeline.sources import tables as T
 from wakeline.sources.sinks import write_predictions
 
@@ -105,11 +106,7 @@ _LOCK = threading.Lock()
 
 def _fingerprint(spark: SparkSession, root: str, extra: dict) -> str:
     """Identity of the inputs (file paths, sizes, modification times) and settings."""
-    files = (spark.read.format("binaryFile")
-             .load([f"{root.rstrip('/')}/{t}_points.parquet" for t in (T.TRAIN, T.TEST)])
-             .select("path", "length", "modificationTime").collect())
-    listing = sorted((r.path, r.length, str(r.modificationTime)) for r in files)
-    text = json.dumps({"files": listing, **extra}, sort_keys=True, default=str)
+    text = json.dumps({"files": input_fingerprint(spark, root), **extra}, sort_keys=True, default=str)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -117,13 +114,11 @@ def model_inputs(spark: SparkSession, root: str, fs: FeatureSet, store: str
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(train inputs with label, test inputs, class dictionary), written under ``store``."""
     paths = {n: f"{store}/{n}" for n in ("train_inputs", "test_inputs", "classes")}
-    try:
+    if all(committed(spark, p) for p in paths.values()):
         return tuple(spark.read.parquet(paths[n]) for n in ("train_inputs", "test_inputs", "classes"))
-    except Exception:
-        pass
-    reports = cleaning.parsed_reports(T.read_all_points(spark, root))
+    reports = track_reports(spark, root)
     feats = fs.build(reports)
-    train_first = labels.vessel_first_point(cleaning.parsed_reports(T.read_points(spark, root, T.TRAIN)))
+    train_first = labels.vessel_first_point(track_reports(spark, root, T.TRAIN))
     classes = labels.encode_labels(labels.vessel_labels(train_first))
     classes.write.mode("overwrite").parquet(paths["classes"])
     classes = spark.read.parquet(paths["classes"])
@@ -147,7 +142,7 @@ def classify(spark: SparkSession, root: str, fs: FeatureSet = GEO, k: int = 5, s
     with _LOCK:
         if key in _RUNS:
             return _RUNS[key]
-        store = f"{work_dir(spark)}/wakeline/models/{fs.name}-{learner}-{key}"
+        store = keyed_work_path(spark, f"models/{fs.name}-{learner}", key)
         train_inputs, test_inputs, classes = model_inputs(spark, root, fs, store)
         n_classes = classes.count()
         if learner == "boosted":
@@ -227,7 +222,7 @@ def classify_tracks_planar(spark: SparkSession, root: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Fold of every labelled training vessel."""
     from wakeline.learning.folds import stratified_folds as folds_of
-    first = labels.vessel_first_point(cleaning.parsed_reports(T.read_points(spark, root, T.TRAIN)))
+    first = labels.vessel_first_point(track_reports(spark, root, T.TRAIN))
     vessel_labels = labels.vessel_labels(first)
     coded = labels.label_vessels(vessel_labels, labels.encode_labels(vessel_labels))
     return folds_of(coded.withColumn("label", F.col("label").cast("int")), k, seed)

@@ -10,6 +10,10 @@ recomputing its lineage.
 
 from __future__ import annotations
 
+import hashlib
+import json
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +23,8 @@ from wakeline.operators import aggregates as A
 from wakeline.operators import cleaning, features, labels, profile, quality
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.steps import (ordered_motion, step_columns_geo, step_columns_planar,
-                                      with_xy)
-from wakeline.session import new_work_path
+                                      track_table, with_xy)
+from wakeline.session import committed, keyed_work_path, new_work_path
 from wakeline.sources import tables as T
 
 
@@ -28,9 +32,43 @@ def _points(spark: SparkSession, root: str) -> DataFrame:
     return T.read_all_points(spark, root)
 
 
-def _reports(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
-    pts = _points(spark, root) if split is None else T.read_points(spark, root, split)
-    return cleaning.parsed_reports(pts)
+_TRACK_TABLES: dict[str, str] = {}
+_TRACK_LOCK = threading.Lock()
+
+
+def input_fingerprint(spark: SparkSession, root: str) -> str:
+    """Identity of the landed point tables: file paths, sizes, modification times."""
+    files = (spark.read.format("binaryFile")
+             .load([f"{root.rstrip('/')}/{t}_points.parquet" for t in (T.TRAIN, T.TEST)])
+             .select("path", "length", "modificationTime").collect())
+    listing = sorted((r.path, r.length, str(r.modificationTime)) for r in files)
+    return hashlib.sha1(json.dumps(listing).encode()).hexdigest()[:16]
+
+
+def track_table_path(spark: SparkSession, root: str) -> str:
+    """Where the ordered track table of ``root`` is written (once per input state).
+
+    The table holds every valid report of both splits with its track
+    position and predecessor values, partitioned by split. Building it is
+    the one ordered pass over the data; step and feature jobs scan it.
+    """
+    key = input_fingerprint(spark, root)
+    with _TRACK_LOCK:
+        if key not in _TRACK_TABLES:
+            path = keyed_work_path(spark, "tracks", key)
+            if not committed(spark, path):
+                table = track_table(cleaning.parsed_reports(_points(spark, root)))
+                table.write.mode("overwrite").partitionBy("split").parquet(path)
+            _TRACK_TABLES[key] = path
+        return _TRACK_TABLES[key]
+
+
+def track_reports(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
+    """Valid reports (ordered, with predecessors) of both splits or of one."""
+    tracks = spark.read.parquet(track_table_path(spark, root))
+    if split is not None:
+        tracks = tracks.where(F.col("split") == split)
+    return tracks
 
 
 def _write_parquet(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -54,7 +92,7 @@ def dedupe_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def valid_reports(spark: SparkSession, root: str) -> DataFrame:
     """The clean point table, written as Parquet and read back."""
-    return _write_parquet(spark, cleaning.valid_reports(_points(spark, root)), "valid_reports")
+    return _write_parquet(spark, track_reports(spark, root).select(*cleaning.VALID_COLUMNS), "valid_reports")
 
 
 def validate_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -85,11 +123,11 @@ def mercator_xy(spark: SparkSession, root: str) -> DataFrame:
 # -- vessels and labels -------------------------------------------------------
 
 def vessel_first_point(spark: SparkSession, root: str) -> DataFrame:
-    return labels.vessel_first_point(_reports(spark, root))
+    return labels.vessel_first_point(track_reports(spark, root))
 
 
 def _train_labels(spark: SparkSession, root: str) -> DataFrame:
-    return labels.vessel_labels(labels.vessel_first_point(_reports(spark, root, T.TRAIN)))
+    return labels.vessel_labels(labels.vessel_first_point(track_reports(spark, root, T.TRAIN)))
 
 
 def encode_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -101,21 +139,21 @@ def class_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_consistency_check(spark: SparkSession, root: str) -> DataFrame:
-    return labels.label_consistency(_reports(spark, root, T.TRAIN))
+    return labels.label_consistency(track_reports(spark, root, T.TRAIN))
 
 
 # -- per-vessel aggregates ----------------------------------------------------
 
 def group_stats(spark: SparkSession, root: str) -> DataFrame:
-    return A.aggregate(_reports(spark, root), [A.group_stats(["lat", "lon", "v", "d"])])
+    return A.aggregate(track_reports(spark, root), [A.group_stats(["lat", "lon", "v", "d"])])
 
 
 def group_skew(spark: SparkSession, root: str) -> DataFrame:
-    return A.aggregate(_reports(spark, root), [A.skew_block(["lat", "lon", "v", "d"])])
+    return A.aggregate(track_reports(spark, root), [A.skew_block(["lat", "lon", "v", "d"])])
 
 
 def group_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    reports = _reports(spark, root)
+    reports = track_reports(spark, root)
     ships = reports.select("ship").distinct()
     names = [f"{c}_{p}" for c in ("lat", "lon", "v", "d") for p in (25, 50, 75)]
     q = exact_quantiles(reports, ["lat", "lon", "v", "d"], wanted=names)
@@ -123,13 +161,13 @@ def group_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lat_lon_cov_corr(spark: SparkSession, root: str) -> DataFrame:
-    out = A.aggregate(with_xy(_reports(spark, root)),
+    out = A.aggregate(with_xy(track_reports(spark, root)),
                       [A.cov_corr_block({"lon_lat": ("lat", "lon"), "xy": ("x", "y")})])
     return out.select("ship", "lon_lat_cov", "lon_lat_corr", "xy_cov", "xy_corr")
 
 
 def _time_features(spark: SparkSession, root: str) -> DataFrame:
-    agg = A.aggregate(_reports(spark, root), [A.time_block()])
+    agg = A.aggregate(track_reports(spark, root), [A.time_block()])
     return agg.withColumns(A.time_derived())
 
 
@@ -146,7 +184,7 @@ def time_span(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bbox_features(spark: SparkSession, root: str) -> DataFrame:
-    agg = A.aggregate(_reports(spark, root), [A.group_stats(["lat", "lon"], ["max", "min"])])
+    agg = A.aggregate(track_reports(spark, root), [A.group_stats(["lat", "lon"], ["max", "min"])])
     derived = A.bbox_derived()
     return agg.select("ship", *[derived[c].alias(c) for c in (
         "lat_max_lat_min", "lon_max_lat_min", "lon_max_lon_min", "lat_max_lon_min",
@@ -154,22 +192,22 @@ def bbox_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bbox_features_planar(spark: SparkSession, root: str) -> DataFrame:
-    agg = A.aggregate(with_xy(_reports(spark, root)), [A.group_stats(["x", "y"], ["max", "min"])])
+    agg = A.aggregate(with_xy(track_reports(spark, root)), [A.group_stats(["x", "y"], ["max", "min"])])
     derived = A.bbox_planar_derived()
     return agg.select("ship", *[derived[c].alias(c) for c in (
         "x_max_x_min", "y_max_y_min", "y_max_x_min", "x_max_y_min", "slope", "area")])
 
 
 def _geo_steps(spark: SparkSession, root: str) -> DataFrame:
-    return step_columns_geo(ordered_motion(_reports(spark, root)))
+    return step_columns_geo(ordered_motion(track_reports(spark, root)))
 
 
 def _planar_steps(spark: SparkSession, root: str) -> DataFrame:
-    return step_columns_planar(ordered_motion(_reports(spark, root)))
+    return step_columns_planar(ordered_motion(track_reports(spark, root)))
 
 
 def step_distance_stats(spark: SparkSession, root: str) -> DataFrame:
-    steps = step_columns_planar(step_columns_geo(ordered_motion(_reports(spark, root))))
+    steps = step_columns_planar(step_columns_geo(ordered_motion(track_reports(spark, root))))
     return A.aggregate(steps, [A.step_distance_block(), A.planar_distance_block()])
 
 
@@ -191,7 +229,7 @@ def step_flag_shares_planar(spark: SparkSession, root: str) -> DataFrame:
 
 def vessel_motion_summary(spark: SparkSession, root: str) -> DataFrame:
     """How far each vessel ranged, how fast it went, how often it stood still."""
-    reports = _reports(spark, root)
+    reports = track_reports(spark, root)
     steps = step_columns_geo(ordered_motion(reports))
     agg = A.aggregate(steps, [
         {"n": F.count(F.lit(1))},
@@ -247,16 +285,16 @@ def step_metrics_planar(spark: SparkSession, root: str) -> DataFrame:
 # -- feature tables -----------------------------------------------------------
 
 def features_geo(spark: SparkSession, root: str) -> DataFrame:
-    return features.features_geo(_reports(spark, root))
+    return features.features_geo(track_reports(spark, root))
 
 
 def features_planar(spark: SparkSession, root: str) -> DataFrame:
-    return features.features_planar(_reports(spark, root))
+    return features.features_planar(track_reports(spark, root))
 
 
 def select_model_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Ship, class code and the 36 degree-based model inputs."""
-    feats = features.features_geo(_reports(spark, root))
+    feats = features.features_geo(track_reports(spark, root))
     classes = labels.encode_labels(_train_labels(spark, root))
     coded = labels.label_vessels(feats, classes).withColumn("label", F.col("label").cast("int"))
     return coded.select("ship", "label", *features.GEO_MODEL_INPUTS)
@@ -264,8 +302,8 @@ def select_model_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_feature_block(spark: SparkSession, root: str) -> DataFrame:
     """Training-only quantiles attached to every vessel's first point."""
-    vessels = labels.vessel_first_point(_reports(spark, root)).drop("src_file", "line_no")
-    block = exact_quantiles(_reports(spark, root, T.TRAIN), ["lon", "lat", "v", "d"],
+    vessels = labels.vessel_first_point(track_reports(spark, root)).drop("src_file", "line_no")
+    block = exact_quantiles(track_reports(spark, root, T.TRAIN), ["lon", "lat", "v", "d"],
                             wanted=features.GEO_QUANTILES)
     return features.attach_feature_block(vessels, block)
 
@@ -273,24 +311,23 @@ def attach_feature_block(spark: SparkSession, root: str) -> DataFrame:
 # -- profiles -----------------------------------------------------------------
 
 def corr_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return profile.corr_matrix(with_xy(_reports(spark, root)))
+    return profile.corr_matrix(with_xy(track_reports(spark, root)))
 
 
 def value_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return profile.histogram(_reports(spark, root), ["v", "d"])
+    return profile.histogram(track_reports(spark, root), ["v", "d"])
 
 
 def time_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return profile.time_histogram(_reports(spark, root))
+    return profile.time_histogram(track_reports(spark, root))
 
 
 def track_path(spark: SparkSession, root: str) -> DataFrame:
-    ordered = with_xy(cleaning.valid_reports(_points(spark, root)))
-    return profile.track_path(ordered)
+    return profile.track_path(with_xy(track_reports(spark, root)))
 
 
 def daily_point_counts(spark: SparkSession, root: str) -> DataFrame:
-    return profile.daily_point_counts(_reports(spark, root))
+    return profile.daily_point_counts(track_reports(spark, root))
 
 
 def preview_track_rows(spark: SparkSession, root: str, n: int = 5,
@@ -317,7 +354,7 @@ def approx_track_quantiles(spark: SparkSession, root: str, accuracy: int = 1000)
     ``percentile_approx`` keeps a bounded summary per vessel and merges it
     map-side; its rank error is at most n / ``accuracy``.
     """
-    reports = _reports(spark, root)
+    reports = track_reports(spark, root)
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     agg = reports.groupBy("ship").agg(*[
         F.percentile_approx(c, probs, accuracy).alias(c) for c in ("v", "lat", "lon")])
@@ -328,14 +365,14 @@ def approx_track_quantiles(spark: SparkSession, root: str, accuracy: int = 1000)
 def track_embedding(spark: SparkSession, root: str) -> DataFrame:
     """A learned vector per vessel from the grid cells its track passes through."""
     from wakeline.learning.embedding import track_embeddings
-    return track_embeddings(cleaning.valid_reports(_points(spark, root)))
+    return track_embeddings(track_reports(spark, root))
 
 
 def eda_vessel_profile(spark: SparkSession, root: str, ships: list[int] | None = None) -> DataFrame:
     """A one-row exploration profile of each chosen vessel (default: one per class)."""
-    reports = _reports(spark, root)
+    reports = track_reports(spark, root)
     if ships is None:
-        first = labels.vessel_first_point(_reports(spark, root, T.TRAIN))
+        first = labels.vessel_first_point(track_reports(spark, root, T.TRAIN))
         ships = [int(r.ship) for r in labels.vessel_labels(first).groupBy("type")
                  .agg(F.min("ship").alias("ship")).collect()]
     return profile.vessel_profile(with_xy(reports), ships)

@@ -45,11 +45,10 @@ def work_dir(spark: SparkSession) -> str:
     configured this raises.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir()
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    configured = configured or sc.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir to a folder every "
@@ -60,3 +59,18 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared work folder for one table."""
     return f"{work_dir(spark)}/wakeline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def keyed_work_path(spark: SparkSession, name: str, key: str) -> str:
+    """A path under the shared work folder named by a content key, so runs
+    over the same inputs find what an earlier run wrote."""
+    return f"{work_dir(spark)}/wakeline/{name}-{key}"
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a table write to ``path`` finished (its success marker exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").collect()
+        return True
+    except Exception:
+        return False
