@@ -187,8 +187,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder for submission, metrics, importance")
     parser.add_argument("--features", choices=sorted(FEATURE_SETS), default="geo")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--checkpoint-dir", default=None,
+                        help="shared work folder, used when spark.checkpoint.dir is not set")
     args = parser.parse_args(argv)
     spark = build_session(args.master, "wakeline-classify")
+    if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     metrics = run_job(spark, args.input, args.output, FEATURE_SETS[args.features])
     print(json.dumps(metrics, ensure_ascii=False, indent=2))
 
