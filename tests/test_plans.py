@@ -20,3 +20,11 @@ def test_scans_read_only_needed_columns(spark):
     text = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in text.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert scans and all("type" not in s.split("ReadSchema")[-1] for s in scans if "ReadSchema" in s)
+
+
+def test_feature_aggregate_is_one_shuffle_over_the_track_table(spark):
+    from wakeline.operators import aggregates as A
+    reports = jobs.track_reports(spark, data_dir("sf0.001"))
+    agg = A.aggregate(reports, [A.group_stats(["lat", "lon", "v", "d"]), A.time_block()])
+    plan = _plan(agg)
+    assert plan.count("Exchange") == 1 and "Window" not in plan and "SortMergeJoin" not in plan
