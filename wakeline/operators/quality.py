@@ -13,10 +13,12 @@ QUALITY_COLUMNS = ["ship", "lines", "loaded_twice", "bad_time", "steps", "fallin
                    "beacon_repeats", "null_v", "null_d", "zero_fix"]
 
 
-def track_quality(points: DataFrame) -> DataFrame:
+def track_quality(points: DataFrame, tracks: DataFrame | None = None) -> DataFrame:
     """Per-vessel counts of lines, repeated loads, bad times and track defects.
 
-    Every count is 0, never null, for a vessel with nothing to count.
+    ``tracks`` may be an ordered track table of the same points (valid
+    reports with ``prev_*`` columns); without it the tracks are ordered
+    here. Every count is 0, never null, for a vessel with nothing to count.
     """
     lines = with_report_time(dedupe_reports(points)).withColumns(
         {"v": nan_to_null("v"), "d": nan_to_null("d")})
@@ -25,7 +27,7 @@ def track_quality(points: DataFrame) -> DataFrame:
         F.sum(F.col("copies") - 1).alias("loaded_twice"),
         F.count(F.when(F.col("ts").isNull(), F.lit(1))).alias("bad_time"))
 
-    valid = lines.where(F.col("ts").isNotNull()).drop("copies")
+    valid = tracks if tracks is not None else lines.where(F.col("ts").isNotNull()).drop("copies")
     steps = ordered_motion(valid, extra=("time",))
     same = (F.col("lat").eqNullSafe(F.col("prev_lat")) & F.col("lon").eqNullSafe(F.col("prev_lon"))
             & F.col("v").eqNullSafe(F.col("prev_v")) & F.col("d").eqNullSafe(F.col("prev_d"))

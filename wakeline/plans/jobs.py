@@ -339,7 +339,7 @@ def preview_track_rows(spark: SparkSession, root: str, n: int = 5,
 # -- data quality -------------------------------------------------------------
 
 def track_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.track_quality(_points(spark, root))
+    return quality.track_quality(_points(spark, root), track_reports(spark, root))
 
 
 def track_file_audit(spark: SparkSession, root: str) -> DataFrame:
