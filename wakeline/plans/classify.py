@@ -106,7 +106,9 @@ _LOCK = threading.Lock()
 
 def _fingerprint(spark: SparkSession, root: str, extra: dict) -> str:
     """Identity of the inputs (file paths, sizes, modification times) and settings."""
-    text = json.dumps({"files": input_fingerprint(spark, root), **extra}, sort_keys=True, default=str)
+    from wakeline import __version__
+    text = json.dumps({"files": input_fingerprint(spark, root), "version": __version__, **extra},
+                      sort_keys=True, default=str)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 

@@ -37,12 +37,19 @@ _TRACK_LOCK = threading.Lock()
 
 
 def input_fingerprint(spark: SparkSession, root: str) -> str:
-    """Identity of the landed point tables: file paths, sizes, modification times."""
+    """Identity of the landed point tables: file paths, sizes, modification times.
+
+    The listing is reduced to an order-free hash sum and a count in Spark,
+    so only two numbers reach the driver however many files there are.
+    """
     files = (spark.read.format("binaryFile")
              .load([f"{root.rstrip('/')}/{t}_points.parquet" for t in (T.TRAIN, T.TEST)])
-             .select("path", "length", "modificationTime").collect())
-    listing = sorted((r.path, r.length, str(r.modificationTime)) for r in files)
-    return hashlib.sha1(json.dumps(listing).encode()).hexdigest()[:16]
+             .select("path", "length", "modificationTime"))
+    digest = files.agg(
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
+        F.count(F.lit(1)).alias("n")).first()
+    text = json.dumps([root, str(digest.h), digest.n])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def track_table_path(spark: SparkSession, root: str) -> str:
