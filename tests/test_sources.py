@@ -108,3 +108,17 @@ def test_prediction_sink_round_trip(spark):
     with open(os.path.join(path, files[0]), encoding="utf-8") as fh:
         assert sorted(fh.read().splitlines()) == ["1,拖网", "2,围网", "3,刺网"]
     assert sorted(read_predictions(spark, path).collect()) == sorted(preds.collect())
+
+
+def test_replayed_batch_keeps_its_own_rows(spark, landing):
+    from wakeline.streaming.ingest import _write_batch
+    from wakeline.sources.track_csv import csv_reader
+    base = tempfile.mkdtemp(prefix="wakeline-replay-")
+    paths = IngestPaths(landing, f"{base}/t", f"{base}/q", f"{base}/ck")
+    batch = csv_reader(spark).load(landing).select("*", "_metadata")
+    _write_batch(batch, 0, paths)
+    first = spark.read.parquet(paths.table).count()
+    _write_batch(batch, 0, paths)
+    assert spark.read.parquet(paths.table).count() == first == len(_expected())
+    _write_batch(batch, 1, paths)
+    assert spark.read.parquet(paths.table).count() == first

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.ordering import position_in_group
+from wakeline.session import work_dir
 from wakeline.sources.tables import POINT_COLUMNS, TRACK_SCHEMA
 
 CSV_OPTIONS = {
@@ -70,6 +71,7 @@ def read_track_csv(spark: SparkSession, root: str, files: Sequence[str] | None =
     numbered, so the positions are computed once even if later stages are
     retried.
     """
+    work_dir(spark)
     base = root.rstrip("/")
     paths = [f"{base}/{f}" for f in files] if files is not None else [base]
     raw = csv_reader(spark).load(paths)

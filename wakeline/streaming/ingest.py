@@ -36,11 +36,14 @@ class IngestPaths:
     checkpoint: str
 
 
-def _existing_files(spark: SparkSession, table: str) -> DataFrame | None:
+def _existing_files(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """Files loaded by earlier batches. A replayed batch's own earlier output
+    does not count, or the replay would drop its own rows."""
     try:
-        return spark.read.parquet(table).select("src_file").distinct()
+        loaded = spark.read.parquet(table)
     except Exception:
         return None
+    return loaded.where(F.col("batch") != batch_id).select("src_file").distinct()
 
 
 def _write_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
@@ -48,7 +51,7 @@ def _write_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     positioned = with_physical_position(batch, paths.landing).persist()
     try:
         rows = number_lines(positioned)
-        seen = _existing_files(spark, paths.table)
+        seen = _existing_files(spark, paths.table, batch_id)
         if seen is not None:
             rows = rows.join(seen, "src_file", "left_anti")
         rows = rows.select(*POINT_COLUMNS).persist()
