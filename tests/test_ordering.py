@@ -50,3 +50,13 @@ def test_position_in_group_is_dense_per_group(spark):
 def test_distinct_lines_collapses_copies(spark, odd_root):
     pts = read_all_points(spark, odd_root)
     assert distinct_lines(pts).count() == pts.select("src_file", "line_no").distinct().count()
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 1 << 16])
+def test_running_sum_matches_whole_vessel_window(reports, chunk):
+    from wakeline.operators.ordering import running_sum
+    ordered = order_tracks(reports).withColumn("flag", (F.col("line_no") % 3 == 0).cast("int"))
+    got = running_sum(ordered, "flag", "run", chunk_rows=chunk).select("src_file", "line_no", "run")
+    w = Window.partitionBy("ship").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = ordered.select("src_file", "line_no", F.sum("flag").over(w).alias("run"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

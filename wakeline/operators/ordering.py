@@ -82,3 +82,24 @@ def position_in_group(df: DataFrame, group: Sequence[str], bucket: str, order: S
     return (ranked.join(offsets, part, "inner")
             .withColumn(out, F.col("_offset") + F.col("_rn") - 1)
             .drop("_rn", "_offset"))
+
+
+def running_sum(df: DataFrame, value: str, out: str, key: str = "ship", seq_col: str = "seq",
+                chunk_rows: int = LINE_CHUNK) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to this one in ``seq`` order.
+
+    ``seq`` must be a dense 1-based track position (see ``order_tracks``).
+    Rows are summed inside chunks of ``chunk_rows`` positions and chunk
+    totals give the offsets, as in ``order_tracks``.
+    """
+    chunk = "_rchunk"
+    df = df.withColumn(chunk, F.floor((F.col(seq_col) - 1) / F.lit(chunk_rows)).cast("long"))
+    within = (Window.partitionBy(key, chunk).orderBy(seq_col)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = df.groupBy(key, chunk).agg(F.sum(value).alias("_total"))
+    across = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, chunk, F.coalesce(F.sum("_total").over(across), F.lit(0)).alias("_offset"))
+    return (df.withColumn("_run", F.sum(value).over(within))
+            .join(offsets, [key, chunk], "inner")
+            .withColumn(out, F.col("_offset") + F.col("_run"))
+            .drop(chunk, "_run", "_offset"))

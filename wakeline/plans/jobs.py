@@ -383,3 +383,9 @@ def eda_vessel_profile(spark: SparkSession, root: str, ships: list[int] | None =
         ships = [int(r.ship) for r in labels.vessel_labels(first).groupBy("type")
                  .agg(F.min("ship").alias("ship")).collect()]
     return profile.vessel_profile(with_xy(reports), ships)
+
+
+def track_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Each vessel's track cut at gaps over two hours and at falling time, one row per segment."""
+    from wakeline.operators.segments import track_segments as segments_of
+    return segments_of(track_reports(spark, root))

@@ -406,3 +406,17 @@ SELECT ship, count(*) AS reports, min(lat) AS lat_min, max(lat) AS lat_max, min(
 FROM valid GROUP BY ship""")
 
 REFERENCE_SQL["stream_vessel_stats"] = STREAM_VESSEL_STATS_SQL
+
+TRACK_SEGMENTS_SQL = with_common_tables("""
+, brk AS (
+  SELECT *, CASE WHEN prev_ts IS NULL OR time_seconds > 7200 OR time_seconds < 0 THEN 1 ELSE 0 END AS b
+  FROM geo),
+seg AS (
+  SELECT *, sum(b) OVER (PARTITION BY ship ORDER BY seq ROWS UNBOUNDED PRECEDING) AS segment FROM brk)
+SELECT ship, segment, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS reports,
+       min(ts) AS start_ts, max(ts) AS end_ts, date_diff('second', min(ts), max(ts)) AS duration_seconds,
+       coalesce(sum(CASE WHEN b = 0 THEN diff_dis END), 0e0) AS path_length, avg(v) AS v_mean,
+       min(lat) AS lat_min, max(lat) AS lat_max, min(lon) AS lon_min, max(lon) AS lon_max
+FROM seg GROUP BY ship, segment""")
+
+REFERENCE_SQL["track_segments"] = TRACK_SEGMENTS_SQL
