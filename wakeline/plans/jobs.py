@@ -58,13 +58,22 @@ def track_table_path(spark: SparkSession, root: str) -> str:
     The table holds every valid report of both splits with its track
     position and predecessor values, partitioned by split. Building it is
     the one ordered pass over the data; step and feature jobs scan it.
+
+    The de-duplicated reports are written first. Ordering reads them twice
+    (the rows and the per-chunk summary prune to different columns), and a
+    re-read of that table costs far less than a second scan of the raw
+    points and a second de-duplication shuffle.
     """
     key = input_fingerprint(spark, root)
     with _TRACK_LOCK:
         if key not in _TRACK_TABLES:
             path = keyed_work_path(spark, "tracks", key)
             if not committed(spark, path):
-                table = track_table(cleaning.parsed_reports(_points(spark, root)))
+                reports_path = keyed_work_path(spark, "reports", key)
+                if not committed(spark, reports_path):
+                    (cleaning.parsed_reports(_points(spark, root))
+                     .write.mode("overwrite").parquet(reports_path))
+                table = track_table(spark.read.parquet(reports_path))
                 table.write.mode("overwrite").partitionBy("split").parquet(path)
             _TRACK_TABLES[key] = path
         return _TRACK_TABLES[key]
