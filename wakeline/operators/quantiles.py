@@ -46,9 +46,14 @@ def exact_quantiles_long(df: DataFrame, columns: Sequence[str], probs: Sequence[
     for c, w in widths.items():
         width = F.when(F.col("col") == c, F.lit(float(w))).otherwise(width)
 
+    # The bucket is never null (values are neither null nor NaN, widths are
+    # positive constants). Saying so keeps the join below from adding a null
+    # check under one of the two reads of the value counts, so both reads
+    # share one exchange.
     counts = (_stack(df, key, columns).groupBy(key, "col", "value")
               .agg(F.count(F.lit(1)).alias("cnt"))
-              .withColumn("bucket", F.floor(F.col("value") / width).cast("long")))
+              .withColumn("bucket", F.coalesce(F.floor(F.col("value") / width).cast("long"),
+                                               F.lit(0).cast("long"))))
 
     per_col = Window.partitionBy(key, "col")
     buckets = (counts.groupBy(key, "col", "bucket").agg(F.sum("cnt").alias("bcnt"))
