@@ -69,3 +69,44 @@ def test_preview_for_chosen_ships(spark, root):
     ships = [r.ship for r in jobs.track_reports(spark, root).select("ship").distinct().limit(2).collect()]
     out = jobs.preview_track_rows(spark, root, n=3, ships=ships).collect()
     assert {r.ship for r in out} <= set(ships) and all(1 <= r.rn <= 3 for r in out)
+
+
+def _pearson(xs, ys):
+    pairs = [(x, y) for x, y in zip(xs, ys) if x is not None and y is not None]
+    n = len(pairs)
+    if n < 2:
+        return None, n
+    ma = sum(x for x, _ in pairs) / n
+    mb = sum(y for _, y in pairs) / n
+    ca = sum((x - ma) ** 2 for x, _ in pairs)
+    cb = sum((y - mb) ** 2 for _, y in pairs)
+    if ca == 0 or cb == 0:
+        return None, n
+    return sum((x - ma) * (y - mb) for x, y in pairs) / math.sqrt(ca * cb), n
+
+
+def test_corr_matrix_matches_brute_force_on_edge_vessels(spark):
+    from wakeline.operators.profile import corr_matrix
+    cols = ["a", "b", "c"]
+    # Made-up vessels: 1 has a constant column, 2 has one row, 3 has a
+    # column that is null on some rows, 4 has two rows only.
+    rows = [(1, 5.0, 1.0, 2.0), (1, 5.0, 2.0, 1.0), (1, 5.0, 4.0, 7.0),
+            (2, 1.0, 2.0, 3.0),
+            (3, 1.0, 2.0, None), (3, 2.0, 1.0, 4.0), (3, 4.0, 9.0, 1.0), (3, 3.0, None, 2.0),
+            (4, 0.0, 1.0, -1.0), (4, 1.0, 3.0, -1.5)]
+    df = spark.createDataFrame(rows, "ship long, a double, b double, c double")
+    got = {(r.ship, r.col_a, r.col_b): (r.corr, r.n_pairs) for r in corr_matrix(df, cols).collect()}
+    by_ship = {}
+    for ship, *vals in rows:
+        by_ship.setdefault(ship, []).append(dict(zip(cols, vals)))
+    assert len(got) == len(by_ship) * len(cols) ** 2
+    for ship, recs in by_ship.items():
+        for a in cols:
+            for b in cols:
+                want, n = _pearson([r[a] for r in recs], [r[b] for r in recs])
+                corr, n_pairs = got[(ship, a, b)]
+                assert n_pairs == n
+                if want is None:
+                    assert corr is None, (ship, a, b)
+                else:
+                    assert corr == pytest.approx(want, rel=1e-12, abs=1e-12), (ship, a, b)
