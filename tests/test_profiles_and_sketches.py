@@ -110,3 +110,18 @@ def test_corr_matrix_matches_brute_force_on_edge_vessels(spark):
                     assert corr is None, (ship, a, b)
                 else:
                     assert corr == pytest.approx(want, rel=1e-12, abs=1e-12), (ship, a, b)
+
+
+def test_histogram_counts_every_value_including_a_null_id(spark):
+    from wakeline.operators.profile import histogram
+    # Made-up rows: a null vessel id, a constant column and a missing value.
+    rows = [(None, 1.0, 3.0), (None, 2.0, 3.0), (None, 4.0, None), (7, 5.0, 5.0), (7, 5.0, 6.0)]
+    df = spark.createDataFrame(rows, "ship long, a double, b double")
+    out = histogram(df, ["a", "b"], bins=4).collect()
+    totals = {}
+    for r in out:
+        totals[(r.ship, r.col)] = totals.get((r.ship, r.col), 0) + r["count"]
+    assert totals == {(None, "a"): 3, (None, "b"): 2, (7, "a"): 2, (7, "b"): 2}
+    assert len(out) == 4 * 4
+    const = sorted((r.bin, r.lo, r.hi, r["count"]) for r in out if r.ship == 7 and r.col == "a")
+    assert const[0][1] == 4.5 and const[-1][2] == 5.5 and sum(c for *_, c in const) == 2
