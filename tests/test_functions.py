@@ -69,3 +69,42 @@ def test_covariance_and_correlation_rules(spark):
 def test_argmax_takes_lowest_index_on_ties(spark):
     df = spark.createDataFrame([([0.25, 0.5, 0.25],), ([0.4, 0.2, 0.4],), ([0.1, 0.3, 0.6],)], "p array<double>")
     assert [r.i for r in df.select(argmax_index("p").alias("i")).collect()] == [1, 0, 2]
+
+
+def test_exact_quantiles_match_numpy_across_many_buckets(spark):
+    import random
+
+    import numpy as np
+
+    from wakeline.operators.quantiles import exact_quantiles, exact_quantiles_long
+    rng = random.Random(7)
+    # Made-up values: repeats, negatives, nulls, NaN, a one-value key and a
+    # key whose values spread over many narrow buckets.
+    rows = []
+    for ship in range(1, 6):
+        for _ in range(rng.randint(1, 60)):
+            a = rng.choice([None, float("nan"), round(rng.uniform(-20, 20), 1), 3.0])
+            b = round(rng.gauss(0, 5), 2)
+            rows.append((ship, a, b))
+    rows.append((9, 1.5, None))
+    df = spark.createDataFrame(rows, "ship long, a double, b double")
+    probs = (0.1, 0.25, 0.5, 0.9)
+    widths = {"a": 0.5, "b": 0.25}
+    wide = {r.ship: r.asDict() for r in exact_quantiles(df, ["a", "b"], probs, widths=widths).collect()}
+    long = {(r.ship, r.col): r.asDict() for r in exact_quantiles_long(df, ["a", "b"], probs, widths=widths).collect()}
+    picked = {r.ship: r.asDict() for r in exact_quantiles(
+        df, ["a", "b"], probs, wanted=["b_50", "a_10"], widths=widths).collect()}
+    for ship in {r[0] for r in rows}:
+        for j, c in enumerate(["a", "b"]):
+            xs = [r[1 + j] for r in rows if r[0] == ship and r[1 + j] is not None and not math.isnan(r[1 + j])]
+            for i, p in enumerate(probs):
+                name = f"{c}_{round(p * 100)}"
+                if not xs:
+                    assert wide[ship][name] is None and (ship, c) not in long
+                    continue
+                want = float(np.percentile(xs, p * 100))
+                assert wide[ship][name] == pytest.approx(want, abs=1e-9)
+                assert long[(ship, c)][f"q{i}"] == pytest.approx(want, abs=1e-9)
+                assert long[(ship, c)]["n"] == len(xs)
+        assert list(picked[ship]) == ["ship", "b_50", "a_10"]
+        assert picked[ship]["b_50"] == wide[ship]["b_50"] and picked[ship]["a_10"] == wide[ship]["a_10"]

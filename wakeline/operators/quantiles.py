@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -38,9 +38,9 @@ def _stack(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
             .where(F.col("value").isNotNull() & ~F.isnan("value")))
 
 
-def exact_quantiles_long(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES,
-                         key: str = "ship", widths: Mapping[str, float] | None = None) -> DataFrame:
-    """One row per (key, col) with ``n`` and one column ``q{i}`` per probability."""
+def _ranked(df: DataFrame, columns: Sequence[str], key: str,
+            widths: Mapping[str, float] | None) -> DataFrame:
+    """Distinct values per (key, col) with ``n`` and the 0-based rank range [lo, hi)."""
     widths = {**BUCKET_WIDTH, **(widths or {})}
     width = F.lit(1.0)
     for c, w in widths.items():
@@ -63,25 +63,41 @@ def exact_quantiles_long(df: DataFrame, columns: Sequence[str], probs: Sequence[
                        F.sum("bcnt").over(per_col).alias("n")))
 
     in_bucket = Window.partitionBy(key, "col", "bucket").orderBy("value")
-    ranked = (counts.join(buckets, [key, "col", "bucket"])
-              .withColumn("hi", F.col("start") + F.sum("cnt").over(
-                  in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("lo", F.col("hi") - F.col("cnt")))
+    return (counts.join(buckets, [key, "col", "bucket"])
+            .withColumn("hi", F.col("start") + F.sum("cnt").over(
+                in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("lo", F.col("hi") - F.col("cnt")))
+
+
+def _pick(p: float, when: Column | None = None) -> tuple[Column, Column]:
+    """The values at ranks floor((n - 1) p) and the next one, over rows matching ``when``."""
+    h = (F.col("n") - 1) * F.lit(float(p))
+    r0 = F.floor(h)
+    r1 = F.least(r0 + 1, F.col("n") - 1)
     # A value covers 0-based ranks lo .. hi - 1.
+    c0 = (F.col("lo") <= r0) & (r0 < F.col("hi"))
+    c1 = (F.col("lo") <= r1) & (r1 < F.col("hi"))
+    if when is not None:
+        c0, c1 = when & c0, when & c1
+    return F.max(F.when(c0, F.col("value"))), F.max(F.when(c1, F.col("value")))
+
+
+def _interpolate(n: Column, p: float, v0: Column, v1: Column) -> Column:
+    h = (n - 1) * F.lit(float(p))
+    return v0 + (h - F.floor(h)) * (v1 - v0)
+
+
+def exact_quantiles_long(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES,
+                         key: str = "ship", widths: Mapping[str, float] | None = None) -> DataFrame:
+    """One row per (key, col) with ``n`` and one column ``q{i}`` per probability."""
     aggs = [F.max("n").alias("n")]
     for i, p in enumerate(probs):
-        h = (F.col("n") - 1) * F.lit(float(p))
-        r0 = F.floor(h)
-        r1 = F.least(r0 + 1, F.col("n") - 1)
-        aggs.append(F.max(F.when((F.col("lo") <= r0) & (r0 < F.col("hi")), F.col("value"))).alias(f"_v0_{i}"))
-        aggs.append(F.max(F.when((F.col("lo") <= r1) & (r1 < F.col("hi")), F.col("value"))).alias(f"_v1_{i}"))
-    picked = ranked.groupBy(key, "col").agg(*aggs)
-    out = [key, "col", "n"]
-    for i, p in enumerate(probs):
-        h = (F.col("n") - 1) * F.lit(float(p))
-        frac = h - F.floor(h)
-        out.append((F.col(f"_v0_{i}") + frac * (F.col(f"_v1_{i}") - F.col(f"_v0_{i}"))).alias(f"q{i}"))
-    return picked.select(*out)
+        v0, v1 = _pick(p)
+        aggs += [v0.alias(f"_v0_{i}"), v1.alias(f"_v1_{i}")]
+    picked = _ranked(df, columns, key, widths).groupBy(key, "col").agg(*aggs)
+    return picked.select(key, "col", "n", *[
+        _interpolate(F.col("n"), p, F.col(f"_v0_{i}"), F.col(f"_v1_{i}")).alias(f"q{i}")
+        for i, p in enumerate(probs)])
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES,
@@ -91,11 +107,19 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
 
     ``wanted`` limits and orders the output columns; a key with no values in
     a column gets null there. Keys with no value in any column are absent.
+    The picks of every column are one aggregation by key, which combines
+    map-side, so the wide row needs no second shuffle.
     """
-    long = exact_quantiles_long(df, columns, probs, key, widths)
-    names = [(c, i, quantile_name(c, p)) for c in columns for i, p in enumerate(probs)]
+    names = [(c, p, quantile_name(c, p)) for c in columns for p in probs]
     if wanted is not None:
-        by_name = {n: (c, i) for c, i, n in names}
+        by_name = {n: (c, p) for c, p, n in names}
         names = [(by_name[n][0], by_name[n][1], n) for n in wanted]
-    return long.groupBy(key).agg(*[
-        F.max(F.when(F.col("col") == c, F.col(f"q{i}"))).alias(n) for c, i, n in names])
+    used = list(dict.fromkeys(c for c, _, _ in names))
+    aggs = [F.max(F.when(F.col("col") == c, F.col("n"))).alias(f"_n_{j}") for j, c in enumerate(used)]
+    for k, (c, p, _) in enumerate(names):
+        v0, v1 = _pick(p, F.col("col") == c)
+        aggs += [v0.alias(f"_v0_{k}"), v1.alias(f"_v1_{k}")]
+    picked = _ranked(df, used, key, widths).groupBy(key).agg(*aggs)
+    return picked.select(key, *[
+        _interpolate(F.col(f"_n_{used.index(c)}"), p, F.col(f"_v0_{k}"), F.col(f"_v1_{k}")).alias(n)
+        for k, (c, p, n) in enumerate(names)])
