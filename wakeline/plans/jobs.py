@@ -348,7 +348,13 @@ def daily_point_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_track_rows(spark: SparkSession, root: str, n: int = 5,
                        ships: list[int] | None = None) -> DataFrame:
-    lines = cleaning.distinct_lines(_points(spark, root)).drop("split")
+    points = _points(spark, root)
+    if ships is not None:
+        # Copies of a line are equal rows, so they share its vessel: choosing
+        # vessels before de-duplication is exact and lets the filter reach
+        # the scan instead of running after the de-duplication shuffle.
+        points = points.where(F.col("ship").isin(list(ships)))
+    lines = cleaning.distinct_lines(points).drop("split")
     return profile.preview_track_rows(lines, n, ships)
 
 
