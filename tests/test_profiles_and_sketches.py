@@ -125,3 +125,13 @@ def test_histogram_counts_every_value_including_a_null_id(spark):
     assert len(out) == 4 * 4
     const = sorted((r.bin, r.lo, r.hi, r["count"]) for r in out if r.ship == 7 and r.col == "a")
     assert const[0][1] == 4.5 and const[-1][2] == 5.5 and sum(c for *_, c in const) == 2
+
+
+def test_preview_of_chosen_vessels_equals_filtering_after_deduplication(spark, root):
+    from wakeline.operators import cleaning, profile
+    points = jobs._points(spark, root)
+    ships = [r.ship for r in points.select("ship").distinct().orderBy("ship").limit(3).collect()]
+    got = jobs.preview_track_rows(spark, root, 5, ships)
+    want = profile.preview_track_rows(cleaning.distinct_lines(points).drop("split"), 5, ships)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert got.count() > 0
