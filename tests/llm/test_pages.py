@@ -73,7 +73,7 @@ def test_article_is_found(page):
 
 
 @pytest.mark.parametrize("page, text", [
-    (None, ""), ("", ""), ("<p></p>", ""), ("just text", "just text"), ("<b" * 5000, "<b" * 5000),
+    (None, ""), ("", ""), ("<p></p>", ""), ("just text", "just text"), ("<b" * 5000, "<b" * 4999),
     ("<div>" * 3000 + "deep" + "</div>" * 10, "deep"), ("a</p></div>b", "ab"), ("<!-- x", "")])
 def test_odd_pages(page, text):
     assert html_text.main_text(page) == text

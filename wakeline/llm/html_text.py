@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>",
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>|<[!?/][^<>]*+>",
                  re.DOTALL)
+UNFINISHED = re.compile(r"</?[a-zA-Z][^<>]*+\Z")
 MARKED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -129,7 +130,7 @@ def parse(page: str) -> Element:
                     node.parts.append(child := Element(tag, node))
                     node = child
         found = TAG.search(page, at)
-    text(page[at:])
+    text(UNFINISHED.sub("", page[at:]))
     return root
 
 
