@@ -1,5 +1,7 @@
 import math
+import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from wakeline.learning import boosting as B
 from wakeline.learning.crossval import cross_validate_boosted
 from wakeline.learning.evaluation import argmax_class, confusion_counts, ensemble_average, macro_f1
 from wakeline.learning.folds import stratified_folds
+from wakeline.learning.importance import split_counts
 from wakeline.operators import features
 from wakeline.plans import jobs
 from wakeline.session import new_work_path
@@ -54,9 +57,24 @@ def test_stratified_folds_laws(spark):
     assert folds.exceptAll(other).count() > 0
 
 
-def test_best_round_is_earliest_minimum():
-    assert B.best_round([3.0, 2.0, 2.0, 1.0, 1.0, 1.5]) == 4
-    assert B.best_round([1.0]) == 1
+def test_patience_keeps_the_earliest_best_and_ignores_a_later_dip():
+    curve = [1.0 - r / 100 for r in range(50)] + [0.6] * 269 + [0.1] * 100
+    rule = B.Patience(200)
+    for loss in curve:
+        if not rule.goes_on(loss):
+            break
+    assert (rule.best_round, rule.rounds, rule.best_loss) == (50, 250, 0.51)
+    tied = B.Patience(2)
+    assert [tied.goes_on(v) for v in (3.0, 2.0, 2.0, 2.0)] == [True, True, True, False] and tied.best_round == 2
+
+
+def test_trees_split_on_missing_values_and_score_as_fitted():
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(600, 3))
+    x[::3, 1] = np.nan
+    y = np.where(np.isnan(x[:, 1]), 2, (x[:, 0] > 0.3).astype(int))
+    nodes, rule, _ = B.fit_fold(x[:400], y[:400], x[400:], y[400:], 3, B.BoostingSettings(max_rounds=60, step_size=0.3))
+    assert rule.best_loss < 0.05 and set(nodes.feature) <= {-1, 0, 1, 2}
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +90,7 @@ def test_boosted_cross_validation_quality_and_laws(spark, model_inputs):
     test = model_inputs.where(F.col("label").isNull()).drop("label")
     settings = B.BoostingSettings(max_rounds=60, patience=15)
     cv = cross_validate_boosted(train, test, features.GEO_MODEL_INPUTS, 3,
-                                new_work_path(spark, "test-models"), settings=settings)
+                                f"test-models-{uuid.uuid4().hex}", settings=settings)
     oof = cv.oof.cache()
     assert oof.count() == train.count() == oof.select("ship").distinct().count()
     sums = oof.select(F.aggregate("prob", F.lit(0.0), lambda a, b: a + b).alias("s")).collect()
@@ -82,5 +100,8 @@ def test_boosted_cross_validation_quality_and_laws(spark, model_inputs):
     for run in cv.runs:
         assert 1 <= run.best_round <= run.rounds_run <= settings.max_rounds
         assert run.rounds_run == min(run.best_round + settings.patience, settings.max_rounds)
-        assert all(len(m.trees) == run.best_round for m in cv.models[run.fold])
+        assert cv.nodes.where(F.col("fold") == run.fold).agg(F.max("round")).first()[0] == run.best_round
+    scores = split_counts(cv.nodes, features.GEO_MODEL_INPUTS)
+    assert scores.count() == 5 * len(features.GEO_MODEL_INPUTS)
+    assert scores.agg(F.sum("score")).first()[0] == cv.nodes.where("feature >= 0").count()
     assert cv.test.count() == test.count()

@@ -34,7 +34,7 @@ def adjusted_skewness(c: Column | str) -> Column:
     algebraic aggregates, so it combines map-side like a sum.
     """
     c = col_(c)
-    n = F.count(c)
+    n = F.count(c).cast("double")  # n squared exceeds whole numbers beyond 3e9 rows
     g1 = F.skewness(c)
     return (F.when(n < 3, F.lit(None).cast("double"))
             .when(F.max(c) == F.min(c), F.lit(0.0))

@@ -1,113 +1,86 @@
 """Stratified k-fold cross-validation of a vessel classifier.
 
-Produces the fold assignment, each fold's early-stopping decision, the
-out-of-fold probabilities of every training vessel and the fold-averaged
-probabilities of every test vessel. Fitted fold models are saved under a
-store folder in the shared work area; a later run with the same store
-folder loads them instead of training again.
+Produces each fold's early-stopping decision, the out-of-fold probabilities of
+every training vessel and the fold-averaged probabilities of every test
+vessel. Boosted fold models are kept in the shared work area, where later runs
+over the same inputs find them.
 """
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.stats import argmax_index
 from wakeline.learning import boosting as B
 from wakeline.learning.evaluation import ensemble_average
 from wakeline.learning.folds import stratified_folds
-from wakeline.functions.stats import argmax_index
-from wakeline.session import committed
+from wakeline.session import kept_table
 
-ROWS_PER_TRAINING_PARTITION = 200_000
+
+@dataclass(frozen=True)
+class FoldRun:
+    """What early stopping decided for one fold."""
+    fold: int
+    best_round: int
+    rounds_run: int
+    best_loss: float
+    train_loss: float
 
 
 @dataclass
 class CrossValidation:
-    folds: DataFrame
-    runs: list[B.FoldRun]
+    """Fold decisions, scores, and the trees of boosted models (else null)."""
+    runs: list[FoldRun]
     oof: DataFrame
     test: DataFrame
-    models: list[list]
+    nodes: DataFrame | None
 
 
-def _training_partitions(n_rows: int) -> int:
-    return max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
-
-
-def _prepared(df: DataFrame, fill: dict[str, float], columns: Sequence[str]) -> DataFrame:
-    return B.assemble(df.fillna(fill), columns)
+def with_folds(train_inputs: DataFrame, name: str, k: int, seed: int, key: str, label: str) -> DataFrame:
+    """The labelled rows with their ``fold``, kept under ``name``."""
+    labelled = train_inputs.where(F.col(label).isNotNull())
+    return kept_table(train_inputs.sparkSession, name, lambda: labelled.join(
+        stratified_folds(labelled, k, seed, key, label).select(key, "fold"), key))
 
 
 def cross_validate_boosted(train_inputs: DataFrame, test_inputs: DataFrame, columns: Sequence[str],
                            n_classes: int, store: str, k: int = 5, seed: int = 42,
                            settings: B.BoostingSettings = B.BoostingSettings(),
                            key: str = "ship", label: str = "label") -> CrossValidation:
-    """Cross-validate one-vs-rest boosted trees; see ``boosting``.
+    """Cross-validate softmax boosted trees; see ``boosting``.
 
     ``train_inputs`` holds (key, label, *columns), ``test_inputs``
-    (key, *columns); both should be materialised tables (written or
-    checkpointed) since every fold reads them several times.
+    (key, *columns). Folds and models are kept under the name ``store``.
     """
-    def fit_fold(f: int, data: DataFrame, pool: ThreadPoolExecutor) -> tuple[list, B.FoldRun]:
-        tr = data.where(F.col("fold") != f)
-        va = data.where(F.col("fold") == f)
-        fill = B.training_medians(tr, columns)
-        n_tr = tr.count()
-        tr_x = _prepared(tr, fill, columns).coalesce(_training_partitions(n_tr)).cache()
-        va_x = _prepared(va, fill, columns).cache()
-        models, run = B.early_stopped_fold(tr_x, va_x, label, n_classes, settings, pool)
-        run.fold, run.fill = f, fill
-        run.model_paths = B.save_models(models, f"{store}/fold={f}")
-        tr_x.unpersist()
-        va_x.unpersist()
-        return models, run
-
-    return _cross_validate(train_inputs, test_inputs, columns, n_classes, store, k, seed,
-                           settings.workers, fit_fold, B.load_models, key, label)
-
-
-def _cross_validate(train_inputs: DataFrame, test_inputs: DataFrame, columns: Sequence[str],
-                    n_classes: int, store: str, k: int, seed: int, workers: int,
-                    fit_fold: Callable, load: Callable, key: str, label: str,
-                    score: Callable | None = None) -> CrossValidation:
-    spark = train_inputs.sparkSession
-    score = score or B.class_probabilities
-    folds_path, data_path, runs_path = f"{store}/folds", f"{store}/data", f"{store}/runs"
-    if not committed(spark, runs_path):
-        labelled = train_inputs.where(F.col(label).isNotNull())
-        stratified_folds(labelled, k, seed, key, label).write.mode("overwrite").parquet(folds_path)
-        folds = spark.read.parquet(folds_path)
-        (labelled.join(folds.select(key, "fold"), key, "inner")
-         .write.mode("overwrite").parquet(data_path))
-        data = spark.read.parquet(data_path)
-        with ThreadPoolExecutor(max(1, workers)) as pool, ThreadPoolExecutor(k) as outer:
-            results = list(outer.map(lambda f: fit_fold(f, data, pool), range(k)))
-        models = [m for m, _ in results]
-        runs = [r for _, r in results]
-        spark.createDataFrame([(json.dumps([r.__dict__ for r in runs]),)], "v string") \
-            .coalesce(1).write.mode("overwrite").text(runs_path)
-    else:
-        text = "".join(r.value for r in spark.read.text(runs_path).collect())
-        runs = [B.FoldRun(**r) for r in json.loads(text)]
-        models = [load(r.model_paths) for r in runs]
-    folds = spark.read.parquet(folds_path)
-    data = spark.read.parquet(data_path)
-
+    data = with_folds(train_inputs, f"{store}/data", k, seed, key, label)
+    nodes = kept_table(data.sparkSession, f"{store}/nodes",
+                       lambda: B.fit_folds(data, columns, n_classes, k, settings, key, label))
+    trees = nodes.toPandas()  # bounded by folds, rounds, classes and depth
+    scorers = [lambda df, own=own: df.withColumn("prob", B.class_probabilities(own, df, columns, n_classes))
+               for _, own in trees.groupby("fold")]
+    summary = trees.groupby("fold").first()
+    runs = [FoldRun(int(fold), int(r.best_round), int(r.rounds_run), float(r.best_loss), float(r.train_loss))
+            for fold, r in summary.iterrows()]
+    return _scored(data, test_inputs, runs, scorers, n_classes, key, label, nodes)
+
+
+def _scored(data: DataFrame, test_inputs: DataFrame, runs: list[FoldRun], scorers: list[Callable],
+            n_classes: int, key: str, label: str, nodes: DataFrame | None = None) -> CrossValidation:
     oof_parts, test_parts = [], []
-    for run, fold_models in zip(runs, models):
-        va = _prepared(data.where(F.col("fold") == run.fold), run.fill, columns)
-        oof_parts.append(score(fold_models, va).select(key, "fold", F.col(label).cast("int").alias(label), "prob"))
-        te = _prepared(test_inputs, run.fill, columns)
-        test_parts.append(score(fold_models, te).select(key, F.lit(run.fold).alias("fold"), "prob"))
+    for run, score in zip(runs, scorers):
+        oof_parts.append(score(data.where(F.col("fold") == run.fold))
+                         .select(key, "fold", F.col(label).cast("int").alias(label), "prob"))
+        test_parts.append(score(test_inputs).select(key, F.lit(run.fold).alias("fold"), "prob"))
     oof = _union(oof_parts).withColumn("pred_code", argmax_index("prob"))
-    test = ensemble_average(_union(test_parts), n_classes, key)
-    return CrossValidation(folds=folds, runs=runs, oof=oof, test=test, models=models)
+    return CrossValidation(runs, oof, ensemble_average(_union(test_parts), n_classes, key), nodes)
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -128,11 +101,11 @@ class ForestSettings:
     workers: int = 4
 
 
-def _forest_scores(models: list, df: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
-    m = models[0].copy()
-    m.setFeaturesCol("features").setProbabilityCol("_p").setRawPredictionCol("_r").setPredictionCol("_q")
-    return m.transform(df).withColumn("prob", vector_to_array("_p")).drop("_p", "_r", "_q")
+def training_medians(train: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Approximate medians of the inputs, 0 where all are missing; they fill
+    gaps, since the forest accepts no missing input."""
+    medians = train.approxQuantile(list(columns), [0.5], 1e-3)
+    return {c: (float(m[0]) if m else 0.0) for c, m in zip(columns, medians)}
 
 
 def cross_validate_forest(train_inputs: DataFrame, test_inputs: DataFrame, columns: Sequence[str],
@@ -140,25 +113,22 @@ def cross_validate_forest(train_inputs: DataFrame, test_inputs: DataFrame, colum
                           settings: ForestSettings = ForestSettings(),
                           key: str = "ship", label: str = "label") -> CrossValidation:
     """The same fold loop with a random forest, whose probabilities are multiclass."""
-    from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+    data = with_folds(train_inputs, f"{store}/data", k, seed, key, label).cache()
+
+    def prepared(df: DataFrame, fill: dict[str, float]) -> DataFrame:
+        cast = df.fillna(fill).withColumns({c: F.col(c).cast("double") for c in columns})
+        return VectorAssembler(inputCols=list(columns), outputCol="features").transform(cast)
 
-    def fit_fold(f: int, data: DataFrame, pool: ThreadPoolExecutor) -> tuple[list, B.FoldRun]:
-        tr = data.where(F.col("fold") != f)
-        fill = B.training_medians(tr, columns)
-        tr_x = _prepared(tr, fill, columns).withColumn("_y", F.col(label).cast("double"))
+    def fit(fold: int) -> Callable:
+        train = data.where(F.col("fold") != fold)
+        fill = training_medians(train, columns)
         learner = RandomForestClassifier(
-            featuresCol="features", labelCol="_y", numTrees=settings.num_trees,
-            maxDepth=settings.max_depth, minInstancesPerNode=settings.min_instances_per_node,
-            maxBins=settings.max_bins, seed=settings.seed)
-        model = pool.submit(learner.fit, tr_x).result()
-        path = f"{store}/fold={f}/forest"
-        model.write().overwrite().save(path)
-        run = B.FoldRun(fold=f, best_round=settings.num_trees, rounds_run=settings.num_trees,
-                        best_loss=float("nan"), train_loss=float("nan"), model_paths=[path], fill=fill)
-        return [model], run
-
-    def load(paths: Sequence[str]) -> list:
-        return [RandomForestClassificationModel.load(p) for p in paths]
-
-    return _cross_validate(train_inputs, test_inputs, columns, n_classes, store, k, seed,
-                           settings.workers, fit_fold, load, key, label, score=_forest_scores)
+            labelCol=label, numTrees=settings.num_trees, maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins, seed=settings.seed)
+        model = learner.fit(prepared(train, fill))
+        return lambda df: model.transform(prepared(df, fill)).withColumn("prob", vector_to_array("probability"))
+
+    with ThreadPoolExecutor(settings.workers) as pool:
+        scorers = list(pool.map(fit, range(k)))
+    runs = [FoldRun(fold, settings.num_trees, settings.num_trees, float("nan"), float("nan")) for fold in range(k)]
+    return _scored(data, test_inputs, runs, scorers, n_classes, key, label)

@@ -28,13 +28,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.learning import boosting as B
+from wakeline.functions import stats
+from wakeline.learning import boosting, crossval
 from wakeline.learning.crossval import CrossValidation, ForestSettings, cross_validate_boosted, cross_validate_forest
 from wakeline.learning.evaluation import confusion_counts, macro_f1
 from wakeline.learning.importance import rank_importance, split_counts
-from wakeline.operators import features, labels
+from wakeline.operators import aggregates, cleaning, features, labels, ordering, quantiles, steps
 from wakeline.plans.jobs import input_fingerprint, track_reports
-from wakeline.session import committed, keyed_work_path
+from wakeline.session import code_key, kept_table
 from wakeline.sources import tables as T
 from wakeline.sources.sinks import write_predictions
 
@@ -44,15 +45,15 @@ class FeatureSet:
     name: str
     build: Callable[[DataFrame], DataFrame]
     inputs: Sequence[str]
-    settings: B.BoostingSettings
+    settings: boosting.BoostingSettings
 
 
 # The two feature sets with their boosting budgets: rate 0.03 with at most
 # 2000 rounds and patience 200 (degrees), at most 1000 and patience 100 (metres).
 GEO = FeatureSet("geo", features.features_geo, tuple(features.GEO_MODEL_INPUTS),
-                 B.BoostingSettings(step_size=0.03, max_rounds=2000, patience=200))
+                 boosting.BoostingSettings(step_size=0.03, max_rounds=2000, patience=200))
 PLANAR = FeatureSet("planar", features.features_planar, tuple(features.PLANAR_MODEL_INPUTS),
-                    B.BoostingSettings(step_size=0.03, max_rounds=1000, patience=100))
+                    boosting.BoostingSettings(step_size=0.03, max_rounds=1000, patience=100))
 FEATURE_SETS = {"geo": GEO, "planar": PLANAR}
 
 
@@ -77,27 +78,21 @@ class Classification:
         return confusion_counts(self.cv.oof, self.n_classes)
 
     def early_stopping(self) -> DataFrame:
-        spark = self.cv.folds.sparkSession
+        spark = self.classes.sparkSession
         rows = [(r.fold, r.best_round, r.rounds_run, float(r.best_loss), float(r.train_loss))
                 for r in self.cv.runs]
         return spark.createDataFrame(
             rows, "fold int, best_round int, rounds_run int, best_loss double, train_loss double")
 
     def importance(self) -> DataFrame:
-        spark = self.cv.folds.sparkSession
-        runs = sorted(self.cv.runs, key=lambda r: r.fold)
-        return split_counts(spark, [r.model_paths for r in runs], list(self.feature_set.inputs),
-                            [r.fold for r in runs])
+        return split_counts(self.cv.nodes, self.feature_set.inputs)
 
     def models_summary(self) -> DataFrame:
-        spark = self.cv.folds.sparkSession
-        rows = []
-        for run, models in zip(self.cv.runs, self.cv.models):
-            for c, m in enumerate(models):
-                rows.append((run.fold, c, len(m.trees), int(m.totalNumNodes), run.model_paths[c]))
-        return (spark.createDataFrame(rows, "fold int, label int, trees int, nodes int, path string")
-                .join(F.broadcast(self.classes.select("label", "type")), "label", "left")
-                .select("fold", "label", "type", "trees", "nodes", "path"))
+        """One row for each fold and class: how many trees and nodes it has."""
+        return (self.cv.nodes.groupBy("fold", "label")
+                .agg(F.max("round").alias("trees"), F.count("*").cast("int").alias("nodes"))
+                .join(self.classes.select("label", "type"), "label", "left")
+                .select("fold", "label", "type", "trees", "nodes"))
 
 
 _RUNS: dict[str, Classification] = {}
@@ -106,33 +101,23 @@ _LOCK = threading.Lock()
 
 def _fingerprint(spark: SparkSession, root: str, extra: dict) -> str:
     """Identity of the inputs (file paths, sizes, modification times) and settings."""
-    from wakeline import __version__
-    text = json.dumps({"files": input_fingerprint(spark, root), "version": __version__, **extra},
+    code = code_key(aggregates, boosting, cleaning, crossval, features, labels, ordering, quantiles, stats, steps)
+    text = json.dumps({"files": input_fingerprint(spark, root), "code": code, **extra},
                       sort_keys=True, default=str)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def model_inputs(spark: SparkSession, root: str, fs: FeatureSet, store: str
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(train inputs with label, test inputs, class dictionary), written under ``store``."""
-    paths = {n: f"{store}/{n}" for n in ("train_inputs", "test_inputs", "classes")}
-    if all(committed(spark, p) for p in paths.values()):
-        return tuple(spark.read.parquet(paths[n]) for n in ("train_inputs", "test_inputs", "classes"))
-    reports = track_reports(spark, root)
-    feats = fs.build(reports)
-    train_first = labels.vessel_first_point(track_reports(spark, root, T.TRAIN))
-    classes = labels.encode_labels(labels.vessel_labels(train_first))
-    classes.write.mode("overwrite").parquet(paths["classes"])
-    classes = spark.read.parquet(paths["classes"])
-    feats.write.mode("overwrite").parquet(f"{store}/features")
-    feats = spark.read.parquet(f"{store}/features")
-    train_ships = train_first.select("ship")
-    coded = labels.label_vessels(feats.join(train_ships, "ship", "left_semi"), classes)
-    coded.select("ship", F.col("label").cast("int").alias("label"), *fs.inputs) \
-        .write.mode("overwrite").parquet(paths["train_inputs"])
-    feats.join(train_ships, "ship", "left_anti").select("ship", *fs.inputs) \
-        .write.mode("overwrite").parquet(paths["test_inputs"])
-    return tuple(spark.read.parquet(paths[n]) for n in ("train_inputs", "test_inputs", "classes"))
+    """(train inputs with label, test inputs, class dictionary), kept under ``store``."""
+    features_table = kept_table(spark, f"{store}/features", lambda: fs.build(track_reports(spark, root)))
+    first = labels.vessel_first_point(track_reports(spark, root, T.TRAIN))
+    classes = kept_table(spark, f"{store}/classes", lambda: labels.encode_labels(labels.vessel_labels(first)))
+    train = kept_table(spark, f"{store}/train_inputs", lambda: labels.label_vessels(
+        features_table.join(first.select("ship"), "ship", "left_semi"), classes).select(
+        "ship", F.col("label").cast("int").alias("label"), *fs.inputs))
+    test = features_table.join(train.select("ship"), "ship", "left_anti").select("ship", *fs.inputs)
+    return train, test, classes
 
 
 def classify(spark: SparkSession, root: str, fs: FeatureSet = GEO, k: int = 5, seed: int = 42,
@@ -144,7 +129,7 @@ def classify(spark: SparkSession, root: str, fs: FeatureSet = GEO, k: int = 5, s
     with _LOCK:
         if key in _RUNS:
             return _RUNS[key]
-        store = keyed_work_path(spark, f"models/{fs.name}-{learner}", key)
+        store = f"models-{fs.name}-{learner}-{key}"
         train_inputs, test_inputs, classes = model_inputs(spark, root, fs, store)
         n_classes = classes.count()
         if learner == "boosted":
@@ -165,7 +150,7 @@ def report(run: Classification) -> dict:
         "feature_set": run.feature_set.name,
         "macro_f1": {str(k): v[1] for k, v in scores.items()},
         "vessels": {str(k): v[0] for k, v in scores.items()},
-        "early_stopping": [asdict(r) | {"fill": None} for r in run.cv.runs],
+        "early_stopping": [asdict(r) for r in run.cv.runs],
         "prediction_shares": {r.pred: float(r.share) for r in shares},
     }
 
@@ -235,7 +220,7 @@ def stratified_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42)
 
 
 def train_boosted(spark: SparkSession, root: str) -> DataFrame:
-    """The fitted fold models (degree-based): trees, nodes and where each is saved."""
+    """The fitted fold models (degree-based): trees and nodes of each class."""
     return classify(spark, root, GEO).models_summary()
 
 

@@ -12,19 +12,19 @@ from __future__ import annotations
 
 import hashlib
 import json
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions import projection, timeparse
 from wakeline.functions.projection import mercator_x, mercator_y
 from wakeline.functions.timeparse import time_parts
 from wakeline.operators import aggregates as A
-from wakeline.operators import cleaning, features, labels, profile, quality
+from wakeline.operators import cleaning, features, labels, ordering, profile, quality, steps
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.steps import (ordered_motion, step_columns_geo, step_columns_planar,
                                       track_table, with_xy)
-from wakeline.session import committed, keyed_work_path, new_work_path
+from wakeline.session import code_key, kept_table, new_work_path
 from wakeline.sources import tables as T
 
 
@@ -32,10 +32,6 @@ def _points(spark: SparkSession, root: str) -> DataFrame:
     return T.read_all_points(spark, root)
 
 
-_TRACK_TABLES: dict[str, str] = {}
-_TRACK_LOCK = threading.Lock()
-
-
 def input_fingerprint(spark: SparkSession, root: str) -> str:
     """Identity of the landed point tables: file paths, sizes, modification times.
 
@@ -52,39 +48,21 @@ def input_fingerprint(spark: SparkSession, root: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def track_table_path(spark: SparkSession, root: str) -> str:
-    """Where the ordered track table of ``root`` is written (once per input state).
-
-    The table holds every valid report of both splits with its track
-    position and predecessor values, partitioned by split. Building it is
-    the one ordered pass over the data; step and feature jobs scan it.
+def track_reports(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
+    """Valid reports (ordered, with predecessors) of both splits or of one.
 
-    The de-duplicated reports are written first. Ordering reads them twice
-    (the rows and the per-chunk summary prune to different columns), and a
-    re-read of that table costs far less than a second scan of the raw
-    points and a second de-duplication shuffle.
+    They are kept in a table partitioned by split, built once for each state
+    of the input and of the code. Building it is the one ordered pass over the
+    data; step and feature jobs scan it. The de-duplicated reports are written
+    first, since ordering reads them twice.
     """
-    key = input_fingerprint(spark, root)
-    with _TRACK_LOCK:
-        if key not in _TRACK_TABLES:
-            path = keyed_work_path(spark, "tracks", key)
-            if not committed(spark, path):
-                reports_path = keyed_work_path(spark, "reports", key)
-                if not committed(spark, reports_path):
-                    (cleaning.parsed_reports(_points(spark, root))
-                     .write.mode("overwrite").parquet(reports_path))
-                table = track_table(spark.read.parquet(reports_path))
-                table.write.mode("overwrite").partitionBy("split").parquet(path)
-            _TRACK_TABLES[key] = path
-        return _TRACK_TABLES[key]
+    key = input_fingerprint(spark, root) + code_key(cleaning, ordering, steps, timeparse, projection)
 
+    def build() -> DataFrame:
+        return track_table(_write_parquet(spark, cleaning.parsed_reports(_points(spark, root)), "reports"))
 
-def track_reports(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
-    """Valid reports (ordered, with predecessors) of both splits or of one."""
-    tracks = spark.read.parquet(track_table_path(spark, root))
-    if split is not None:
-        tracks = tracks.where(F.col("split") == split)
-    return tracks
+    tracks = kept_table(spark, f"tracks-{key}", build, "split")
+    return tracks if split is None else tracks.where(F.col("split") == split)
 
 
 def _write_parquet(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -107,8 +85,8 @@ def dedupe_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The clean point table, written as Parquet and read back."""
-    return _write_parquet(spark, track_reports(spark, root).select(*cleaning.VALID_COLUMNS), "valid_reports")
+    """The clean point table: the reports' own columns of the kept track table."""
+    return track_reports(spark, root).select(*cleaning.VALID_COLUMNS)
 
 
 def validate_reports(spark: SparkSession, root: str) -> DataFrame:

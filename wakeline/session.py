@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import uuid
+from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every wakeline job expects: UTC wall clock, ANSI arithmetic, and
 # adaptive execution so shuffle partition counts and skewed joins are re-planned
@@ -16,12 +22,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Cross-validated boosting runs thousands of small jobs; keep only a
-    # bounded history of them in the driver.
-    "spark.ui.retainedJobs": "100",
-    "spark.ui.retainedStages": "100",
-    "spark.ui.retainedTasks": "10000",
-    "spark.sql.ui.retainedExecutions": "50",
 }
 
 
@@ -61,16 +61,33 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/wakeline/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def keyed_work_path(spark: SparkSession, name: str, key: str) -> str:
-    """A path under the shared work folder named by a content key, so runs
-    over the same inputs find what an earlier run wrote."""
-    return f"{work_dir(spark)}/wakeline/{name}-{key}"
+def code_key(*modules: ModuleType) -> str:
+    """A short hash of the source of ``modules``, so that tables kept from
+    earlier runs are only used by the code that built them."""
+    return hashlib.sha1("".join(map(inspect.getsource, modules)).encode()).hexdigest()[:12]
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a table write to ``path`` finished (its success marker exists)."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").collect()
-        return True
-    except Exception:
-        return False
+def kept_table(spark: SparkSession, name: str, build: Callable[[], DataFrame], *partitions: str) -> DataFrame:
+    """The table kept under ``name`` in the shared work folder, built if there is none.
+
+    Each build writes to a folder of its own and then publishes it with a
+    marker, so runs side by side may both build but never touch each other's
+    files, and an unfinished build is never read.
+    """
+    base = f"{work_dir(spark)}/wakeline/{name}"
+
+    def published() -> str | None:
+        try:
+            return spark.read.text(f"{base}/published-*").agg(F.min("value")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    path = published()
+    if path is None:
+        attempt = uuid.uuid4().hex[:12]
+        build().write.partitionBy(*partitions).parquet(f"{base}/table-{attempt}")
+        spark.range(1).select(F.lit(f"{base}/table-{attempt}").alias("value")).write.text(f"{base}/published-{attempt}")
+        path = published()
+    return spark.read.parquet(path)

@@ -18,7 +18,8 @@ def write_predictions(predictions: DataFrame, path: str, single_file: bool = Tru
     out = predictions.select("ship", "pred")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", False).option("encoding", "UTF-8").csv(path)
+    out.write.mode("overwrite").option("header", False).option("encoding", "UTF-8").options(
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     return path
 
 

@@ -40,7 +40,7 @@ def root_path(root: str) -> str:
 
 def relative_path(file_uri: Column, root: str) -> Column:
     """A scanned file's path relative to the landing root."""
-    path = F.url_decode(file_uri)
+    path = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))  # a plus sign in a path is no space
     prefix = root_path(root)
     at = F.instr(path, prefix)
     return F.when(at > 0, path.substr(at + len(prefix), F.lit(1 << 30))).otherwise(path)
