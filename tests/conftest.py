@@ -8,10 +8,9 @@ from wakeline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "wakeline-tests", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[4]", "wakeline-tests", {
+        "spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="wakeline-tests-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-tests-"))
     yield session
 
 
