@@ -25,14 +25,19 @@ def cell_tokens(reports: DataFrame, cell: float = 0.05) -> DataFrame:
 
 
 def track_embeddings(ordered: DataFrame, cell: float = 0.05, vector_size: int = 16, window: int = 5,
-                     sentence_length: int = 1000, seed: int = 42, max_iter: int = 1) -> DataFrame:
-    """(ship, embedding) from reports carrying ``seq`` (track order)."""
+                     sentence_length: int = 1000, seed: int = 42, max_iter: int = 1,
+                     sentences_per_task: int = 10_000) -> DataFrame:
+    """(ship, embedding) from reports carrying ``seq`` (track order).
+
+    Training is spread over one task for every ``sentences_per_task`` sentences.
+    """
     tokens = cell_tokens(ordered, cell)
     sentences = (tokens.groupBy("ship", F.floor((F.col("seq") - 1) / sentence_length).alias("part"))
                  .agg(F.array_sort(F.collect_list(F.struct("seq", "token"))).alias("_t"))
                  .select(F.col("_t.token").alias("tokens")))
-    model = Word2Vec(vectorSize=vector_size, windowSize=window, minCount=1, seed=seed,
-                     maxIter=max_iter, inputCol="tokens", outputCol="v").fit(sentences)
+    tasks = -(-sentences.count() // sentences_per_task) or 1
+    model = Word2Vec(numPartitions=tasks, vectorSize=vector_size, windowSize=window, minCount=1,
+                     seed=seed, maxIter=max_iter, inputCol="tokens", outputCol="v").fit(sentences)
     vectors = model.getVectors().select(F.col("word").alias("token"), F.col("vector"))
     per_ship = tokens.join(vectors, "token", "inner").groupBy("ship").agg(
         Summarizer.mean(F.col("vector")).alias("mean"))
