@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm import (
@@ -37,7 +37,7 @@ def tokenizer_json(spark: SparkSession, folder: str | None = None) -> str:
         return file.read()
 
 
-def held_out(doc_id: str) -> F.Column:
+def held_out(doc_id: str) -> Column:
     """Whether a document is kept from learning: a quarter of all, by hash of the id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
@@ -66,7 +66,7 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
-def _spans(docs: DataFrame, spans: F.Column, kinds: list[str]) -> DataFrame:
+def _spans(docs: DataFrame, spans: Column, kinds: list[str]) -> DataFrame:
     """Counts, checksum and list of the spans found in each document.
 
     ``kinds`` are the kinds counted; the checksum covers the certain spans.
