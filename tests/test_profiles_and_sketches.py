@@ -48,14 +48,25 @@ def test_track_embedding_shape_and_determinism(spark, root):
 
 def test_vessel_profile_rows(spark, root):
     prof = jobs.eda_vessel_profile(spark, root).collect()
-    assert len(prof) == 3
+    assert len(prof) == jobs.track_reports(spark, root).select("ship").distinct().count()
     for r in prof:
-        assert r.n > 0 and len(r.dates) >= 1
+        assert r.n > 0 and len(r.dates) >= 1 and len(r.path) == r.n
         for col, counts in r.histograms.items():
             assert len(counts) == 10
         assert sum(r.histograms["hour"]) == r.n
 
 
+def test_vessel_profile_takes_the_first_type_and_the_ordered_path(spark):
+    # Made-up reports of a vessel that changes its type, stored out of order.
+    rows = [(7, seq, float(seq), 10.0 - seq, 1.0, 0.0, 0.0, 0.0, kind, f"1900-10-0{seq} 00:00:00")
+            for seq, kind in ((3, "trawl"), (1, "seine"), (2, "trawl"))]
+    df = spark.createDataFrame(
+        rows, "ship long, seq long, lon double, lat double, v double, d double, x double, y double, type string, t string")
+    df = df.withColumn("ts", F.col("t").cast("timestamp_ntz")).repartition(3)
+    found, = profile.vessel_profile(df, [7]).collect()
+    assert found.type == "seine" and [tuple(p) for p in found.path] == [(1.0, 9.0), (2.0, 8.0), (3.0, 7.0)]
+
+
 def test_histogram_counts_sum_to_values(spark, root):
     hist = jobs.value_histogram(spark, root)
     totals = hist.groupBy("ship", "col").agg(F.sum("count").alias("n"), F.count("*").alias("bins"))

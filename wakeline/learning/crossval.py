@@ -72,6 +72,14 @@ def cross_validate_boosted(train_inputs: DataFrame, test_inputs: DataFrame, colu
     return _scored(data, test_inputs, runs, scorers, n_classes, key, label, nodes)
 
 
+def mean_probabilities(nodes: DataFrame, inputs: DataFrame, columns: Sequence[str], n_classes: int,
+                       key: str = "ship") -> DataFrame:
+    """(key, prob, pred_code): the mean class probabilities of saved boosted fold models."""
+    parts = [inputs.select(key, B.class_probabilities(own, inputs, columns, n_classes).alias("prob"))
+             for _, own in nodes.toPandas().groupby("fold")]
+    return ensemble_average(_union(parts), n_classes, key)
+
+
 def _scored(data: DataFrame, test_inputs: DataFrame, runs: list[FoldRun], scorers: list[Callable],
             n_classes: int, key: str, label: str, nodes: DataFrame | None = None) -> CrossValidation:
     oof_parts, test_parts = [], []

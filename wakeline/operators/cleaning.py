@@ -8,7 +8,7 @@ lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.stats import nan_to_null
@@ -58,21 +58,20 @@ def valid_reports(points: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     return ordered.select(*cols)
 
 
-def validate_reports(points: DataFrame, year: int = DEFAULT_YEAR) -> tuple[DataFrame, DataFrame]:
-    """Split distinct lines into (passed, quarantined).
+def on_earth() -> Column:
+    """Whether a report's position exists; null where it is missing."""
+    return F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+
+
+def checked_lines(points: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Distinct lines with the ``reason`` not to use them, null for good ones.
 
     Checks, the first failing one named: ``bad_time`` (time does not parse),
     ``bad_lat`` (outside -90..90), ``bad_lon`` (outside -180..180). Null or NaN
-    speed and heading, (0, 0) fixes, jumps and repeated times pass. Passed
-    lines come back unchanged.
+    speed and heading, (0, 0) fixes, jumps and repeated times pass.
     """
-    checked = with_report_time(distinct_lines(points), year).withColumn(
+    return with_report_time(distinct_lines(points), year).withColumn(
         "reason",
         F.when(F.col("ts").isNull(), F.lit("bad_time"))
         .when(~F.col("lat").between(-90, 90) | F.col("lat").isNull(), F.lit("bad_lat"))
-        .when(~F.col("lon").between(-180, 180) | F.col("lon").isNull(), F.lit("bad_lon")))
-    passed = checked.where(F.col("reason").isNull()).drop("reason", "ts")
-    lead = ["split"] if "split" in points.columns else []
-    quarantined = checked.where(F.col("reason").isNotNull()).select(
-        *lead, "src_file", "line_no", "ship", F.col("time").alias("raw_time"), "reason")
-    return passed, quarantined
+        .when(~F.col("lon").between(-180, 180) | F.col("lon").isNull(), F.lit("bad_lon"))).drop("ts")

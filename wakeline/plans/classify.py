@@ -8,7 +8,7 @@ importance.
 
 Run it as a job::
 
-    python -m wakeline.plans.classify --input ROOT --output OUT [--features geo|planar]
+    python -m wakeline.plans.classify --input ROOT --output OUT [--features geo|planar|embedding]
 
 ``ROOT`` holds ``train_points`` and ``test_points`` Parquet tables. ``OUT``
 receives ``submission/`` (``ship,class name`` lines, no header),
@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import stats
-from wakeline.learning import boosting, crossval
+from wakeline.learning import boosting, crossval, embedding
 from wakeline.learning.crossval import CrossValidation, ForestSettings, cross_validate_boosted, cross_validate_forest
 from wakeline.learning.evaluation import confusion_counts, macro_f1
+from wakeline.learning.embedding import track_embeddings
 from wakeline.learning.importance import rank_importance, split_counts
 from wakeline.operators import aggregates, cleaning, features, labels, ordering, quantiles, steps
 from wakeline.plans.jobs import input_fingerprint, track_reports
@@ -54,7 +55,20 @@ GEO = FeatureSet("geo", features.features_geo, tuple(features.GEO_MODEL_INPUTS),
                  boosting.BoostingSettings(step_size=0.03, max_rounds=2000, patience=200))
 PLANAR = FeatureSet("planar", features.features_planar, tuple(features.PLANAR_MODEL_INPUTS),
                     boosting.BoostingSettings(step_size=0.03, max_rounds=1000, patience=100))
-FEATURE_SETS = {"geo": GEO, "planar": PLANAR}
+
+VECTOR_SIZE = 16
+
+
+def features_with_vectors(reports: DataFrame) -> DataFrame:
+    """The degree-based vessel table with each track's embedding, one column for each number."""
+    vectors = track_embeddings(reports, vector_size=VECTOR_SIZE)
+    return features.features_geo(reports).join(vectors, "ship", "left").select(
+        "*", *[F.col("embedding")[i].alias(f"track_{i}") for i in range(VECTOR_SIZE)]).drop("embedding")
+
+
+EMBEDDING = FeatureSet("embedding", features_with_vectors,
+                       (*features.GEO_MODEL_INPUTS, *[f"track_{i}" for i in range(VECTOR_SIZE)]), GEO.settings)
+FEATURE_SETS = {"geo": GEO, "planar": PLANAR, "embedding": EMBEDDING}
 
 
 @dataclass
@@ -65,6 +79,7 @@ class Classification:
     cv: CrossValidation
     train_inputs: DataFrame
     test_inputs: DataFrame
+    store: str                  # name of the kept tables
 
     def predictions(self) -> DataFrame:
         """(ship, pred): the class name of each test vessel's largest mean probability."""
@@ -101,7 +116,7 @@ _LOCK = threading.Lock()
 
 def _fingerprint(spark: SparkSession, root: str, extra: dict) -> str:
     """Identity of the inputs (file paths, sizes, modification times) and settings."""
-    code = code_key(aggregates, boosting, cleaning, crossval, features, labels, ordering, quantiles, stats, steps)
+    code = code_key(aggregates, boosting, cleaning, crossval, embedding, features, labels, ordering, quantiles, stats, steps)
     text = json.dumps({"files": input_fingerprint(spark, root), "code": code, **extra},
                       sort_keys=True, default=str)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
@@ -136,7 +151,7 @@ def classify(spark: SparkSession, root: str, fs: FeatureSet = GEO, k: int = 5, s
             cv = cross_validate_boosted(train_inputs, test_inputs, fs.inputs, n_classes, store, k, seed, settings)
         else:
             cv = cross_validate_forest(train_inputs, test_inputs, fs.inputs, n_classes, store, k, seed, settings)
-        run = Classification(fs, classes, n_classes, cv, train_inputs, test_inputs)
+        run = Classification(fs, classes, n_classes, cv, train_inputs, test_inputs, store)
         _RUNS[key] = run
         return run
 
@@ -184,10 +199,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(json.dumps(metrics, ensure_ascii=False, indent=2))
 
 
-if __name__ == "__main__":
-    main()
-
-
 # -- table-level jobs ---------------------------------------------------------
 
 def _submission_path(spark: SparkSession, name: str) -> str:
@@ -263,3 +274,42 @@ def cv_other_learner(spark: SparkSession, root: str) -> DataFrame:
 def cv_other_learner_test(spark: SparkSession, root: str) -> DataFrame:
     """Test probabilities of the random forest, averaged over its 30 fold models."""
     return classify(spark, root, GEO, k=30, seed=12306, learner="forest").cv.test
+
+
+def classify_tracks_embedding(spark: SparkSession, root: str) -> DataFrame:
+    """Class of every vessel from degree-based features and its track's embedding.
+
+    Labelled vessels are scored by the fold model that never saw them, the
+    others by all models. Writes the submission and metrics too.
+    """
+    run_job(spark, root, _submission_path(spark, "classify-embedding"), EMBEDDING)
+    run = classify(spark, root, EMBEDDING)
+    scored = run.cv.oof.select("ship", "fold", "pred_code").unionByName(
+        run.cv.test.select("ship", F.lit(None).cast("int").alias("fold"), "pred_code"))
+    first = labels.vessel_first_point(track_reports(spark, root)).select("ship", "type")
+    return labels.decode_labels(scored, run.classes).join(first, "ship").select("ship", "type", "fold", "pred")
+
+
+def prune_model_inputs(spark: SparkSession, root: str, keep: int = 34) -> DataFrame:
+    """Macro-F1 with all metre-based inputs and with the ``keep`` that trees split on most.
+
+    Writes the ranking of all inputs and the scores of every fold as tables.
+    """
+    run = classify(spark, root, PLANAR)
+    out = _submission_path(spark, "pruned-inputs")
+    rank_importance(run.importance()).write.parquet(f"{out}/ranking")
+    ranked = [r.name for r in spark.read.parquet(f"{out}/ranking").orderBy("rank").collect()]  # one row for each input
+    kept = ranked[:keep]
+    again = cross_validate_boosted(run.train_inputs.select("ship", "label", *kept), run.test_inputs.select("ship", *kept),
+                                   kept, run.n_classes, f"{run.store}/kept-{keep}", settings=PLANAR.settings)
+    scores = run.fold_scores().withColumn("input_set", F.lit("all")).unionByName(
+        macro_f1(again.oof).withColumn("input_set", F.lit("kept")))
+    scores.write.parquet(f"{out}/scores")
+    sets = spark.createDataFrame([("all", len(ranked), ranked), ("kept", len(kept), kept)],
+                                 "input_set string, n_inputs int, inputs array<string>")
+    overall = spark.read.parquet(f"{out}/scores").where("fold IS NULL").select("input_set", "macro_f1")
+    return sets.join(overall, "input_set")
+
+
+if __name__ == "__main__":
+    main()

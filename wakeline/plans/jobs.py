@@ -20,7 +20,7 @@ from wakeline.functions import projection, timeparse
 from wakeline.functions.projection import mercator_x, mercator_y
 from wakeline.functions.timeparse import time_parts
 from wakeline.operators import aggregates as A
-from wakeline.operators import cleaning, features, labels, ordering, profile, quality, steps
+from wakeline.operators import cleaning, drift, features, fleet, labels, ordering, profile, quality, steps
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.steps import (ordered_motion, step_columns_geo, step_columns_planar,
                                       track_table, with_xy)
@@ -65,9 +65,9 @@ def track_reports(spark: SparkSession, root: str, split: str | None = None) -> D
     return tracks if split is None else tracks.where(F.col("split") == split)
 
 
-def _write_parquet(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _write_parquet(spark: SparkSession, df: DataFrame, name: str, *partitions: str) -> DataFrame:
     path = new_work_path(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partitions).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -90,13 +90,14 @@ def valid_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined lines with the reason; written to their own table.
+    """Quarantined lines with the reason.
 
-    The passing lines are written unchanged to a second table next to it.
+    All distinct lines are written once, in a table partitioned by ``reason``:
+    the lines that pass lie in the partition without one.
     """
-    passed, quarantined = cleaning.validate_reports(_points(spark, root))
-    _write_parquet(spark, passed, "passed_reports")
-    return _write_parquet(spark, quarantined, "quarantined_reports")
+    checked = _write_parquet(spark, cleaning.checked_lines(_points(spark, root)), "checked_lines", "reason")
+    return checked.where("reason IS NOT NULL").select(
+        "split", "src_file", "line_no", "ship", F.col("time").alias("raw_time"), "reason")
 
 
 def parse_report_time(spark: SparkSession, root: str, year: int = 1900) -> DataFrame:
@@ -369,16 +370,32 @@ def track_embedding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def eda_vessel_profile(spark: SparkSession, root: str, ships: list[int] | None = None) -> DataFrame:
-    """A one-row exploration profile of each chosen vessel (default: one per class)."""
-    reports = track_reports(spark, root)
-    if ships is None:
-        first = labels.vessel_first_point(track_reports(spark, root, T.TRAIN))
-        ships = [int(r.ship) for r in labels.vessel_labels(first).groupBy("type")
-                 .agg(F.min("ship").alias("ship")).collect()]
-    return profile.vessel_profile(with_xy(reports), ships)
+    """A one-row exploration profile of each chosen vessel (default: all)."""
+    return profile.vessel_profile(with_xy(track_reports(spark, root)), ships)
 
 
 def track_segments(spark: SparkSession, root: str) -> DataFrame:
     """Each vessel's track cut at gaps over two hours and at falling time, one row per segment."""
     from wakeline.operators.segments import track_segments as segments_of
     return segments_of(track_reports(spark, root))
+
+
+# -- the fleet ----------------------------------------------------------------
+
+def fishing_effort_map(spark: SparkSession, root: str) -> DataFrame:
+    """Reports, vessels and hours of each fishing method per quarter-degree cell."""
+    reports = track_reports(spark, root, T.TRAIN)
+    return fleet.fishing_effort(reports.where(cleaning.on_earth()), labels.vessel_first_point(reports))
+
+
+def vessel_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of vessels that came within 5 km of one another within half an hour."""
+    fixes = track_reports(spark, root).where(cleaning.on_earth()).where("NOT (lat = 0 AND lon = 0)")
+    return fleet.vessel_encounters(fixes)
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model input is distributed differently in test than in training vessels."""
+    counts = drift.value_counts(select_model_inputs(spark, root), features.GEO_MODEL_INPUTS, "label IS NOT NULL")
+    return drift.distribution_distance(_write_parquet(spark, counts, "input_values"), features.GEO_MODEL_INPUTS) \
+        .withColumnsRenamed({"a": "train_n", "b": "test_n"})

@@ -420,3 +420,30 @@ SELECT ship, segment, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS r
 FROM seg GROUP BY ship, segment""")
 
 REFERENCE_SQL["track_segments"] = TRACK_SEGMENTS_SQL
+
+FISHING_EFFORT_MAP_SQL = with_common_tables("""
+, used AS (
+  SELECT *, floor(4 * lat)::BIGINT AS cell_lat, floor(4 * lon)::BIGINT AS cell_lon,
+         date_diff('second', ts, lead(ts) OVER (PARTITION BY ship ORDER BY src_file, line_no)) AS wait
+  FROM valid WHERE split = 'train' AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+named AS (SELECT ship, type AS method FROM valid WHERE split = 'train' AND seq = 1)
+SELECT method AS type, cell_lat, cell_lon, count(*) AS reports, count(DISTINCT ship) AS vessels,
+       sum(CASE WHEN wait > 0 AND wait <= 7200 THEN wait ELSE 0 END) / 3600 AS hours
+FROM used JOIN named USING (ship) GROUP BY method, cell_lat, cell_lon""")
+
+VESSEL_ENCOUNTERS_SQL = with_common_tables("""
+, fixes AS (
+  SELECT ship, lat, lon, ts, floor(epoch(ts) / 1800) AS slot FROM valid
+  WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0)),
+near AS (SELECT * REPLACE (slot + s AS slot) FROM fixes, (VALUES (-1), (0), (1)) shifts(s)),
+met AS (
+  SELECT a.ship AS ship_a, b.ship AS ship_b, least(a.ts, b.ts) AS t0, greatest(a.ts, b.ts) AS t1,
+         2 * 6371.0088 * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ** 2 + cos(radians(a.lat))
+           * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2)) AS km
+  FROM fixes a JOIN near b ON a.slot = b.slot AND a.ship < b.ship
+   AND abs(a.lat - b.lat) < 0.05 AND abs(epoch(a.ts) - epoch(b.ts)) <= 1800)
+SELECT ship_a, ship_b, count(*) AS meetings, min(km) AS min_km, min(t0) AS first_ts, max(t1) AS last_ts
+FROM met WHERE km <= 5 GROUP BY ship_a, ship_b""")
+
+REFERENCE_SQL["fishing_effort_map"] = FISHING_EFFORT_MAP_SQL
+REFERENCE_SQL["vessel_encounters"] = VESSEL_ENCOUNTERS_SQL

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,15 +36,23 @@ class IngestPaths:
     quarantine: str
     checkpoint: str
 
+    @property
+    def files(self) -> str:
+        """The list of loaded files, next to the table."""
+        return self.table.rstrip("/") + "-files"
 
-def _existing_files(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+
+def _loaded_files(spark: SparkSession, files: str, batch_id: int) -> DataFrame:
     """Files loaded by earlier batches. A replayed batch's own earlier output
     does not count, or the replay would drop its own rows."""
+    schema = "src_file string, batch long"
     try:
-        loaded = spark.read.parquet(table)
-    except Exception:
-        return None
-    return loaded.where(F.col("batch") != batch_id).select("src_file").distinct()
+        loaded = spark.read.schema(schema).parquet(files)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        loaded = spark.createDataFrame([], schema)
+    return loaded.where(F.col("batch") != batch_id).select("src_file")
 
 
 def _write_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
@@ -51,15 +60,14 @@ def _write_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     positioned = with_physical_position(batch, paths.landing).persist()
     try:
         rows = number_lines(positioned)
-        seen = _existing_files(spark, paths.table, batch_id)
-        if seen is not None:
-            rows = rows.join(seen, "src_file", "left_anti")
+        rows = rows.join(_loaded_files(spark, paths.files, batch_id), "src_file", "left_anti")
         rows = rows.select(*POINT_COLUMNS).persist()
         rows.write.mode("overwrite").parquet(f"{paths.table}/batch={batch_id}")
         (rows.where(parse_report_time("time").isNull())
          .select("src_file", "line_no", "ship", F.col("time").alias("raw_time"),
                  F.lit("bad_time").alias("reason"))
          .write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}"))
+        rows.select("src_file").distinct().write.mode("overwrite").parquet(f"{paths.files}/batch={batch_id}")
         rows.unpersist()
     finally:
         positioned.unpersist()

@@ -1,0 +1,55 @@
+"""Classify vessels while their reports stream in, with models trained before.
+
+Every micro-batch stores its lines, reads back the whole tracks of the vessels
+it touched, and writes their new predictions. A prediction thus always rests on
+all lines that have arrived, in whatever order and however often they did. Each
+batch has folders of its own, overwritten when it is replayed after a failure.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from wakeline.operators.cleaning import parsed_reports
+from wakeline.operators.steps import track_table
+from wakeline.sources.tables import POINT_COLUMNS
+from wakeline.streaming.vessel_stats import POINT_SCHEMA
+
+
+def start_track_classes(spark: SparkSession, source: str, table: str, checkpoint: str,
+                        score: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None = None,
+                        available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+    """Stream Parquet point files under ``source`` into predictions under ``table``.
+
+    ``score`` turns the ordered reports of whole tracks into one row per ship.
+    """
+    reader = spark.readStream.schema(POINT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.select(*POINT_COLUMNS).write.mode("overwrite").parquet(f"{table}/lines/batch={batch_id}")
+        lines = session.read.parquet(f"{table}/lines")
+        touched = lines.where(F.col("batch") == batch_id).select("ship").distinct()
+        tracks = track_table(parsed_reports(lines.select(*POINT_COLUMNS).join(touched, "ship", "left_semi")))
+        tracks.write.mode("overwrite").parquet(f"{table}/tracks/batch={batch_id}")
+        reports = session.read.schema(tracks.schema).parquet(f"{table}/tracks/batch={batch_id}")
+        counts = reports.groupBy("ship").agg(F.count("*").alias("reports"))
+        counts.join(score(reports), "ship").write.mode("overwrite").parquet(f"{table}/classes/batch={batch_id}")
+
+    writer = reader.parquet(source).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def current_classes(spark: SparkSession, table: str) -> DataFrame:
+    """The latest prediction of every vessel."""
+    updates = spark.read.parquet(f"{table}/classes")
+    columns = [c for c in updates.columns if c not in ("ship", "batch")]
+    latest = updates.groupBy("ship").agg(F.max_by(F.struct(*columns), "batch").alias("latest"))
+    return latest.select("ship", "latest.*")
