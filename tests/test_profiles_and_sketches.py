@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import data_dir
+from wakeline.operators import profile
 from wakeline.plans import jobs
 
 
