@@ -71,7 +71,8 @@ def test_argmax_takes_lowest_index_on_ties(spark):
     assert [r.i for r in df.select(argmax_index("p").alias("i")).collect()] == [1, 0, 2]
 
 
-def test_exact_quantiles_match_numpy_across_many_buckets(spark):
+@pytest.mark.parametrize("group_rows", [0, 30, 10_000])
+def test_exact_quantiles_match_numpy_across_many_buckets(spark, group_rows):
     import random
 
     import numpy as np
@@ -90,10 +91,10 @@ def test_exact_quantiles_match_numpy_across_many_buckets(spark):
     df = spark.createDataFrame(rows, "ship long, a double, b double")
     probs = (0.1, 0.25, 0.5, 0.9)
     widths = {"a": 0.5, "b": 0.25}
-    wide = {r.ship: r.asDict() for r in exact_quantiles(df, ["a", "b"], probs, widths=widths).collect()}
+    wide = {r.ship: r.asDict() for r in exact_quantiles(df, ["a", "b"], probs, widths=widths, group_rows=group_rows).collect()}
     long = {(r.ship, r.col): r.asDict() for r in exact_quantiles_long(df, ["a", "b"], probs, widths=widths).collect()}
     picked = {r.ship: r.asDict() for r in exact_quantiles(
-        df, ["a", "b"], probs, wanted=["b_50", "a_10"], widths=widths).collect()}
+        df, ["a", "b"], probs, wanted=["b_50", "a_10"], widths=widths, group_rows=group_rows).collect()}
     for ship in {r[0] for r in rows}:
         for j, c in enumerate(["a", "b"]):
             xs = [r[1 + j] for r in rows if r[0] == ship and r[1 + j] is not None and not math.isnan(r[1 + j])]

@@ -30,13 +30,13 @@ def test_feature_aggregate_is_one_shuffle_over_the_track_table(spark):
     assert plan.count("Exchange") == 1 and "Window" not in plan and "SortMergeJoin" not in plan
 
 
-def test_exact_quantiles_read_the_value_counts_once(spark):
-    from wakeline.operators.quantiles import exact_quantiles
+def test_selected_quantiles_read_the_value_counts_once(spark):
+    from wakeline.operators.quantiles import selected_quantiles
     reports = jobs.track_reports(spark, data_dir("sf0.001"))
     before = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(exact_quantiles(reports, ["lon", "lat"]))
+        plan = _plan(selected_quantiles(reports, ["lon", "lat"]))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan

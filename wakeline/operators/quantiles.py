@@ -1,7 +1,8 @@
-"""Exact per-group percentiles by distributed selection.
+"""Exact per-group percentiles, also of groups that hold a large share of all rows.
 
-Sorting a group's raw values in one task does not survive a group that holds
-a large share of all rows. Instead: values are first counted per
+A group of ordinary size is one row of a plain aggregation. Sorting a group's
+raw values in one task does not survive a very large group, so those go through
+a distributed selection: values are first counted per
 (group, column, value), which combines map-side; the distinct values are
 bucketed by magnitude, bucket totals give each bucket's starting rank, and a
 running count inside each bucket gives every distinct value its rank range.
@@ -20,8 +21,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.stats import nan_to_null
+from wakeline.session import new_work_path
+
 QUARTILES = (0.25, 0.5, 0.75)
 
+# Groups of at most this many rows are held whole by one aggregation buffer.
+GROUP_ROWS = 10_000
+
 # Bucket width per column for the rank search, in the column's units: one
 # degree for coordinates, 100 km for Mercator metres, one unit otherwise.
 BUCKET_WIDTH = {"x": 1e5, "y": 1e5}
@@ -102,11 +109,36 @@ def exact_quantiles_long(df: DataFrame, columns: Sequence[str], probs: Sequence[
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES,
                     key: str = "ship", wanted: Sequence[str] | None = None,
-                    widths: Mapping[str, float] | None = None) -> DataFrame:
+                    widths: Mapping[str, float] | None = None, group_rows: int = GROUP_ROWS) -> DataFrame:
     """One row per key with ``{column}_{100p}`` columns (e.g. ``lat_25``).
 
     ``wanted`` limits and orders the output columns; a key with no values in
-    a column gets null there. Keys with no value in any column are absent.
+    a column gets null there. Keys with no value in any column are absent, and
+    so are null keys. The few keys with more than ``group_rows`` rows are
+    written as a table, so that joins with it are planned by its true size,
+    and take the way of ``selected_quantiles``.
+    """
+    spark, path = df.sparkSession, new_work_path(df.sparkSession, "large-groups")
+    df.groupBy(key).count().where(F.col("count") > group_rows).select(key).write.parquet(path)
+    large = spark.read.schema(df.select(key).schema).parquet(path)
+    names = [(c, i, quantile_name(c, p)) for c in columns for i, p in enumerate(probs)]
+    if wanted is not None:
+        by_name = {name: (c, i, name) for c, i, name in names}
+        names = [by_name[name] for name in wanted]
+    levels = F.array(*[F.lit(float(p)) for p in probs])
+    per_column = [F.percentile(nan_to_null(F.col(c).cast("double")), levels).alias(f"_{c}")
+                  for c in dict.fromkeys(c for c, _, _ in names)]
+    whole = (df.where(F.col(key).isNotNull()).join(large, key, "left_anti").groupBy(key).agg(*per_column)
+             .select(key, *[F.col(f"_{c}")[i].alias(name) for c, i, name in names])
+             .where(F.coalesce(*[name for *_, name in names]).isNotNull()))
+    return whole.unionByName(selected_quantiles(df.join(large, key, "left_semi"), columns, probs, key, wanted, widths))
+
+
+def selected_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES,
+                       key: str = "ship", wanted: Sequence[str] | None = None,
+                       widths: Mapping[str, float] | None = None) -> DataFrame:
+    """The same as ``exact_quantiles`` by distributed selection for every key.
+
     The picks of every column are one aggregation by key, which combines
     map-side, so the wide row needs no second shuffle.
     """
