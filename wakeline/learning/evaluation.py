@@ -33,7 +33,7 @@ def confusion_counts(scored: DataFrame, n_classes: int, label: str = "label",
     grid = (spark.range(1).select(F.explode(codes).alias(label))
             .select(label, F.explode(codes).alias(pred)))
     grid = grid.select(F.col(label).cast("int").alias(label), F.col(pred).cast("int").alias(pred))
-    return (grid.join(F.broadcast(counts), [label, pred], "left")
+    return (grid.join(counts, [label, pred], "left")
             .select(label, pred, F.coalesce("vessels", F.lit(0)).cast("long").alias("vessels")))
 
 

@@ -2,9 +2,7 @@
 
 A vessel's label is the fishing method of its first valid report in track
 order. Classes are numbered by their smallest ship id, so codes do not
-depend on listing order and any number of classes is allowed. The class
-dictionary has one row per class; it is tiny by construction, so it is
-broadcast into joins.
+depend on listing order and any number of classes is allowed.
 """
 
 from __future__ import annotations
@@ -42,14 +40,14 @@ def encode_labels(labels: DataFrame) -> DataFrame:
 
 def label_vessels(labels: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the class code to (ship, type) rows."""
-    return labels.join(F.broadcast(classes.select("type", "label")), "type", "left")
+    return labels.join(classes.select("type", "label"), "type", "left")
 
 
 def decode_labels(coded: DataFrame, classes: DataFrame, code_col: str = "pred_code",
                   name_col: str = "pred") -> DataFrame:
     """Add the class name of ``code_col``; null when no class has that code."""
     names = classes.select(F.col("label").alias(code_col), F.col("type").alias(name_col))
-    return coded.join(F.broadcast(names), code_col, "left")
+    return coded.join(names, code_col, "left")
 
 
 def class_share(labels: DataFrame, col: str = "type") -> DataFrame:
