@@ -77,3 +77,21 @@ def test_article_is_found(page):
     ("<div>" * 3000 + "deep" + "</div>" * 10, "deep"), ("a</p></div>b", "ab"), ("<!-- x", "")])
 def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
+
+
+LINKS = "<nav>" + "<a href=/>Elsewhere</a> " * 20 + "</nav>"
+
+
+@pytest.mark.parametrize("around", ["", LINKS], ids=["bare", "menu"])
+@pytest.mark.parametrize("sizes", [(10, 2, 2), (8, 4, 3), (1, 30, 1)])
+def test_short_sections_stay_beside_long_ones(sizes, around):
+    sections = [[f"{n}.{m} " + "prose " * 80 for m in range(size)] for n, size in enumerate(sizes)]
+    body = "".join("<div>" + "".join(f"<p>{p}</p>" for p in s) + "<p><a href=x>Source</a></p></div>" for s in sections)
+    page = f"<body>{around}<div><h1><a href=/1>Title</a></h1><p>A lead.</p>{body}</div><div><a href=/2>Next</a></div>"
+    want = " ".join(["Title A lead."] + [" ".join([*s, "Source"]) for s in sections])
+    assert html_text.main_text(page) == " ".join(want.split())
+
+
+def test_text_between_blocks_stays():
+    page = f"<div><a href=1>One</a> | <a href=2>Two</a><div>Loose lead<div>{ARTICLE * 5}</div>and an end</div></div>"
+    assert html_text.main_text(page) == " ".join(["Loose lead", *[TEXT] * 5, "and an end"])

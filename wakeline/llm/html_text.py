@@ -4,7 +4,9 @@ A page becomes a tree of elements. Text density is the number of characters
 for each tag below an element, lowered where much of the text is links. Summed
 over the blocks right below an element it peaks where the paragraphs of an article
 meet; the least dense element between there and the body sets the threshold
-that other parts of the page must reach to count as content.
+that other parts of the page must reach to count as content. Density grows with
+length, so short parts count as well if less than half of their text is links.
+Menus, adverts and the like take part in the densities but are never written.
 """
 
 from __future__ import annotations
@@ -35,9 +37,10 @@ ENDS_PARAGRAPH = frozenset("""address article aside blockquote details dialog dd
 ENDS_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"),
                 "th": ("td", "th"), "option": ("option",)}
 BOUNDARY = frozenset("ul ol dl table article section div body".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements, and words in class, id or role, that mark what isn't the article.
-ASIDE_TAGS = frozenset("nav footer aside form button select dialog menu object svg canvas head".split()) | RAW
+ASIDE_TAGS = frozenset("nav footer aside form button select dialog menu object svg canvas".split()) | RAW
 ASIDE_NAMES = frozenset("""ad ads adv advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
     comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice
     popup promo promoted related reply replies respond share sharing sidebar signup social sponsor sponsored
@@ -49,15 +52,23 @@ class Element:
     """An element with its texts and children in page order, and what lies below it.
 
     ``densest`` is the element with the largest density sum in its subtree.
+    ``kept_chars`` leaves out asides, and ``line_chars`` all blocks below; of
+    both, ``kept_links`` and ``line_links`` are the characters in links.
     """
 
     tag: str
     parent: Element | None
+    aside: bool = False
+    linked: bool = False
     parts: list[str | Element] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    kept_chars: int = 0
+    kept_links: int = 0
+    line_chars: int = 0
+    line_links: int = 0
     density: float = 0.0
     density_sum: float = 0.0
     densest: Element | None = None
@@ -84,37 +95,25 @@ def is_aside(tag: str, attributes: str, within: Element) -> bool:
 
 
 def parse(page: str) -> Element:
-    """The tree of a page without its asides; unclosed and stray tags are tolerated."""
+    """The tree of a page; unclosed and stray tags are tolerated."""
     root = node = Element("html", None)
-    skipped: list[str] = []  # open elements from an aside inwards
     at = 0
-
-    def text(piece: str) -> None:
-        if piece and not skipped:
-            node.parts.append(html.unescape(piece))
-
     found = TAG.search(page)
     while found:
-        text(page[at:found.start()])
+        if found.start() > at:
+            node.parts.append(html.unescape(page[at:found.start()]))
         at = found.end()
         tag = (found[2] or "").lower()
         if tag and found[1]:
-            if skipped:
-                if tag in skipped:
-                    del skipped[len(skipped) - 1 - skipped[::-1].index(tag):]
-            else:
-                opened = node
-                while opened.parent and opened.tag != tag and not (tag in INLINE and opened.tag not in INLINE):
-                    opened = opened.parent
-                if opened.parent and opened.tag == tag:
-                    node = opened.parent
-        elif tag and tag not in ("html", "body"):
+            opened = node
+            while opened.parent and opened.tag != tag and not (tag in INLINE and opened.tag not in INLINE):
+                opened = opened.parent
+            if opened.parent and opened.tag == tag:
+                node = opened.parent
+        elif tag and tag not in ("html", "head", "body"):
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
                 at = end.end() if end else len(page)
-            elif skipped:
-                if tag not in EMPTY:
-                    skipped.append(tag)
             else:
                 closes = ("p",) if tag in ENDS_PARAGRAPH else ()
                 opened = node
@@ -124,13 +123,12 @@ def parse(page: str) -> Element:
                     node = opened.parent
                 if tag in EMPTY:
                     node.parts.append("" if tag == "wbr" else " ")
-                elif is_aside(tag, found[3], node):
-                    skipped.append(tag)
                 else:
-                    node.parts.append(child := Element(tag, node))
+                    child = Element(tag, node, is_aside(tag, found[3], node), node.linked or tag == "a")
+                    node.parts.append(child)
                     node = child
         found = TAG.search(page, at)
-    text(UNFINISHED.sub("", page[at:]))
+    node.parts.append(html.unescape(UNFINISHED.sub("", page[at:])))
     return root
 
 
@@ -153,6 +151,12 @@ def weigh(elements: list[Element]) -> None:
         node.tags = len(below) + sum(c.tags for c in below)
         node.link_chars = node.chars if node.tag == "a" else sum(c.link_chars for c in below)
         node.link_tags = sum(c.link_tags + (c.tag == "a") for c in below)
+        kept = [c for c in below if not c.aside]
+        line = [c for c in kept if c.tag in INLINE]
+        node.kept_chars = own + sum(c.kept_chars for c in kept)
+        node.kept_links = node.linked * own + sum(c.kept_links for c in kept)
+        node.line_chars = own + sum(c.line_chars for c in line)
+        node.line_links = node.linked * own + sum(c.line_links for c in line)
     body = elements[0]
     linked = body.link_chars / max(1, body.chars)
     for node in reversed(elements):
@@ -160,24 +164,29 @@ def weigh(elements: list[Element]) -> None:
             max(1, n) for n in (node.chars, node.tags, node.link_chars, node.link_tags))
         base = math.log(chars / max(1, node.chars - node.link_chars) * node.link_chars + linked * chars + math.e)
         node.density = node.chars / tags * max(0.0, math.log(chars / link_chars * tags / link_tags)) / base
-        below = node.children()
+        below = [c for c in node.children() if not c.aside]
         node.density_sum = sum(c.density for c in below if c.tag not in INLINE)
         node.densest = max([node, *(c.densest for c in below)], key=lambda n: n.density_sum)
 
 
 def content(elements: list[Element]) -> set[Element]:
-    """The roots of all subtrees that hold main text."""
+    """The roots of all subtrees that hold main text.
+
+    A heading beside the text or around it belongs to it even if it is a link.
+    """
     best = elements[0].densest
-    threshold, node = best.density, best
+    threshold, node, around = best.density, best, {best}
     while node.parent:
         node = node.parent
+        around.add(node)
         threshold = min(threshold, node.density)
     chosen, waiting = {best}, [elements[0]]
     while waiting:
         node = waiting.pop()
-        if node.density >= threshold and node.chars:
+        if node.kept_chars and (node.density >= threshold or 2 * node.kept_links < node.kept_chars
+                                or node.tag in HEADINGS and node.parent in around):
             chosen.add(node.densest)
-        waiting += [c for c in node.children() if c not in chosen]
+        waiting += [c for c in node.children() if c not in chosen and not c.aside]
     return chosen
 
 
@@ -186,15 +195,22 @@ def main_text(page: str | None) -> str:
     elements = in_order(parse(page or ""))
     weigh(elements)
     chosen, pieces = content(elements), []
-    waiting: list[tuple[str | Element, bool]] = [(elements[0], False)]
+    # Each part with whether it lies in a chosen subtree and whether its line is written.
+    waiting: list[tuple[str | Element, bool, bool]] = [(elements[0], False, False)]
     while waiting:
-        part, inside = waiting.pop()
+        part, inside, written = waiting.pop()
         if isinstance(part, str):
-            pieces.append(part if inside else "")
+            pieces.append(part if written else "")
             continue
-        inside = inside or part in chosen
         gap = "" if part.tag in INLINE else " "
-        waiting += [(gap, True), *((p, inside) for p in reversed(part.parts)), (gap, True)]
+        if part.aside:
+            pieces.append(gap)
+            continue
+        inside = inside or part in chosen
+        if part.tag not in INLINE:
+            written = 2 * part.line_links < part.line_chars
+        written = written or inside
+        waiting += [(gap, True, True), *((p, inside, written) for p in reversed(part.parts)), (gap, True, True)]
     return " ".join("".join(pieces).split())
 
 
