@@ -95,3 +95,20 @@ def test_short_sections_stay_beside_long_ones(sizes, around):
 def test_text_between_blocks_stays():
     page = f"<div><a href=1>One</a> | <a href=2>Two</a><div>Loose lead<div>{ARTICLE * 5}</div>and an end</div></div>"
     assert html_text.main_text(page) == " ".join(["Loose lead", *[TEXT] * 5, "and an end"])
+
+
+@pytest.mark.parametrize("wrapper", [
+    "div class='content has-sidebar'", "div class=no-sidebar", "div id=sidebar-left", "form action=/page.aspx"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_that_look_like_asides_keep_the_article(wrapper, inner):
+    page = f"""<head><title>T</title><body><{wrapper}><div class=main-menu>Choose a page</div><{inner}>{ARTICLE}</{inner}>
+        <div class=sidebar>Weather: rain</div></{wrapper.split()[0]}><footer>Legal</footer>"""
+    assert html_text.main_text(page) == TEXT
+    assert html_text.main_text(f"<{inner}><{wrapper}>{ARTICLE}</{wrapper.split()[0]}></{inner}>") == TEXT
+
+
+@pytest.mark.parametrize("aside", ["div class=sidebar", "div id=comments", "form", "aside"])
+def test_asides_longer_than_the_article_stay_out(aside):
+    other = f"<{aside}><article>{'An opinion. ' * 50}</article></{aside.split()[0]}>" if "comments" in aside else (
+        f"<{aside}>{'Small print. ' * 50}</{aside.split()[0]}>")
+    assert html_text.main_text(f"<body><article>{ARTICLE}</article>{other}") == TEXT

@@ -39,12 +39,20 @@ ENDS_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("t
 BOUNDARY = frozenset("ul ol dl table article section div body".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Elements, and words in class, id or role, that mark what isn't the article.
+# Elements, and names in class, id or role, that mark what isn't the article.
 ASIDE_TAGS = frozenset("nav footer aside form button select dialog menu object svg canvas".split()) | RAW
-ASIDE_NAMES = frozenset("""ad ads adv advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice
-    popup promo promoted related reply replies respond share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar widget""".split())
+ASIDE_NAMES = frozenset("""ad ads adv advert advertisement advertising adverts banner banners breadcrumb breadcrumbs
+    comment comments consent cookie cookies disqus footer gdpr masthead menu menus modal nav navbar navigation
+    newsletter notice popup promo promoted related reply replies respond share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar widget widgets""".split())
+# Names of what readers and lawyers write, which may be longer than the article.
+NEVER_ARTICLE = frozenset("comment comments consent cookie cookies disqus gdpr replies reply respond".split())
+# Words that may stand beside those in a longer name, such as post-comments.
+PLAIN_WORDS = frozenset("""area article articles bar block bottom box button buttons container dropdown entry google
+    header holder icons info inner item items law left links list main media mobile outer page panel post posts primary
+    right secondary section site slot stories story sub top wrap wrapper""".split())
+# Whether an element is an aside: no, unless it turns out to hold the article, or yes.
+NO, LIKELY, SURE = range(3)
 
 
 @dataclass(eq=False)
@@ -58,7 +66,7 @@ class Element:
 
     tag: str
     parent: Element | None
-    aside: bool = False
+    aside: int = NO
     linked: bool = False
     parts: list[str | Element] = field(default_factory=list)
     chars: int = 0
@@ -77,21 +85,28 @@ class Element:
         return [p for p in self.parts if isinstance(p, Element)]
 
 
-def is_aside(tag: str, attributes: str, within: Element) -> bool:
-    """Whether an element holds menus, notices, adverts, comments or the like."""
+def aside_kind(tag: str, attributes: str, within: Element) -> int:
+    """Whether an element looks like menus, notices, adverts, comments or the like.
+
+    Names count as a whole: ``post-comments`` holds comments, but ``has-sidebar``
+    speaks of something else on the page.
+    """
     if tag in ASIDE_TAGS:
-        return True
-    if tag in ("body", "html", "article", "main"):
-        return False
+        return LIKELY if tag == "form" else SURE
+    if tag in ("article", "main"):
+        return NO
     node = within
     while tag == "header" and node.tag not in ("article", "main"):
         if node.parent is None:
-            return True
+            return SURE
         node = node.parent
-    if not attributes:
-        return False
-    names = " ".join(filter(None, (g for m in MARKED.finditer(attributes) for g in m.groups())))
-    return any(w in ASIDE_NAMES for w in re.split(r"[^a-z]+", names.lower()))
+    kind = NO
+    for mark in MARKED.finditer(attributes or ""):
+        for name in (mark[1] or mark[2] or mark[3] or "").lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if len(w) > 1}
+            if words & ASIDE_NAMES and words <= ASIDE_NAMES | PLAIN_WORDS:
+                kind = max(kind, SURE if words & NEVER_ARTICLE else LIKELY)
+    return kind
 
 
 def parse(page: str) -> Element:
@@ -124,7 +139,7 @@ def parse(page: str) -> Element:
                 if tag in EMPTY:
                     node.parts.append("" if tag == "wbr" else " ")
                 else:
-                    child = Element(tag, node, is_aside(tag, found[3], node), node.linked or tag == "a")
+                    child = Element(tag, node, aside_kind(tag, found[3], node), node.linked or tag == "a")
                     node.parts.append(child)
                     node = child
         found = TAG.search(page, at)
@@ -142,6 +157,33 @@ def in_order(root: Element) -> list[Element]:
     return found
 
 
+def free_article(elements: list[Element]) -> None:
+    """Clear the marks of asides that are wrapped around the article.
+
+    The article is the longest ``article`` element, or else ``main`` or the whole
+    page. Neither what holds it nor what holds most of its unlinked text is an aside.
+    """
+    if not any(e.aside for e in elements):
+        return
+    prose: dict[Element, int] = {}
+    for node in reversed(elements):
+        own = 0 if node.linked else sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        prose[node] = own + sum(prose[c] for c in node.children() if c.aside != SURE)
+    apart: set[Element] = set()
+    for node in elements:
+        if node.aside == SURE or node.parent in apart:
+            apart.add(node)
+    mains = [e for e in elements if e.tag == "main" and prose[e]]
+    articles = [e for e in elements if e.tag == "article" and prose[e] and e not in apart]
+    article = max(articles or mains or elements[:1], key=prose.get)
+    for node in (article, *mains):
+        while node := node.parent:
+            node.aside = NO
+    for node in in_order(article):
+        if node.aside == LIKELY and 2 * prose[node] > prose[article]:
+            node.aside = NO
+
+
 def weigh(elements: list[Element]) -> None:
     """Fill in counts and densities of a whole page."""
     for node in reversed(elements):
@@ -193,6 +235,7 @@ def content(elements: list[Element]) -> set[Element]:
 def main_text(page: str | None) -> str:
     """The article of one page as plain text, empty if there is none."""
     elements = in_order(parse(page or ""))
+    free_article(elements)
     weigh(elements)
     chosen, pieces = content(elements), []
     # Each part with whether it lies in a chosen subtree and whether its line is written.
