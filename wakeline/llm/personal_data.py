@@ -69,6 +69,34 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+# Characters in a bank account number, by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}")
+IBAN_ANY = re.compile(r"[A-Z0-9]{4}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+IBAN_OF_LENGTH = {n: re.compile(r"[A-Z0-9]{4}(?: ?[A-Z0-9]{4}){%d}" % (n // 4 - 1)
+                                + r"(?: ?[A-Z0-9]{%d})" % (n % 4) * (n % 4 > 0) + r"\b")
+                  for n in set(IBAN_LENGTHS.values())}
+
+
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers, each as long as its country has them.
+
+    So a word in capitals after a number isn't taken for a part of it. Where the
+    country has no registered length, the longest possible number counts.
+    """
+    free = 0
+    for start in IBAN_START.finditer(text):
+        length = IBAN_LENGTHS.get(start[0][:2])
+        number = IBAN_OF_LENGTH.get(length, IBAN_ANY).match(text, start.start()) if start.start() >= free else None
+        if number and mod97(number[0]):
+            yield number.span()
+            free = number.end()
+
+
 def matches(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
     compiled = re.compile(pattern)
     return lambda text: (m.span() for m in compiled.finditer(text))
@@ -99,8 +127,7 @@ DETECTORS = (
              0.6, words("card", "visa", "master", "credit", "karte", "carte", "tarjeta"), certain=True),
     Detector("phone", matches(r"\+[0-9][ ().0-9-]+[0-9]"), lambda s: 9 <= len(digits(s)) <= 15,
              0.6, words("phone", "tel", "call", "mobile", "fax"), certain=True),
-    Detector("iban", matches(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), mod97,
-             0.9, words("iban", "account", "konto", "compte", "cuenta")),
+    Detector("iban", ibans, lambda s: True, 0.9, words("iban", "account", "konto", "compte", "cuenta")),
     Detector("social", matches(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"), is_social_number,
              0.4, words("ssn", "social", "insurance")),
     Detector("local_phone", matches(r"(?<![0-9+.-])\(?0[0-9]{1,4}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,4}\b"),
