@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 
 from wakeline.llm import jobs, packing, sharding
 
-TEXTS = [None, "", "a", "<|endoftext|> I'm  here\n\n 123", "naïve café 北京   x", "word " * 700, "ab cd " * 3000]
+TEXTS = [None, "", "a", "<|endoftext|> I'm  here\n\n 123", "naïve café 北京   x", "word " * 700, "ab cd " * 3000,
+         "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n"]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,6 @@ def docs(spark):
 @pytest.mark.parametrize("capacity", [16, 512])
 def test_packing_is_whole_tight_and_gapless(spark, docs, capacity):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_sequences(docs, "doc_id", "text", jobs.tokenizer_json(spark), capacity).toPandas()
     pieces = pieces.sort_values(["doc_id", "piece"])
     for doc_id, text, _ in docs.collect():

@@ -41,18 +41,19 @@ def byte_characters() -> dict[str, int]:
 def load_encoder(vocabulary: str):
     """An encoder for the JSON text of a byte-level BPE tokenizer.
 
-    Its ids equal those of the ``tokenizers`` library without special tokens.
-    In such a vocabulary ids follow the order of merges, which is all that the
+    Its ids equal those of the ``tokenizers`` library with nothing put before or
+    after a text; added tokens that a text spells out have their own ids. In
+    such a vocabulary ids follow the order of merges, which is all that the
     faster ``tiktoken`` needs.
     """
     import tiktoken
 
     to_byte = byte_characters()
     tokenizer = json.loads(vocabulary)
-    special = {t["content"] for t in tokenizer["added_tokens"]}
+    special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
     ranks = {bytes(map(to_byte.__getitem__, token)): rank
              for token, rank in tokenizer["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, doc_id: str, text: str, vocabulary: str, capacity: int,
@@ -69,7 +70,7 @@ def token_pieces(docs: DataFrame, doc_id: str, text: str, vocabulary: str, capac
         for batch in batches:
             rows = []
             for key, content in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encoder.encode_ordinary(content or "") + [end_id], "<u4")
+                ids = np.array(encoder.encode(content or "", allowed_special="all") + [end_id], "<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(key, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
