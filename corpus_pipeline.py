@@ -33,9 +33,18 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs, "doc_id", "text", jobs.SHINGLE_WORDS, jobs.FINGERPRINT_DISTANCE)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates: that of the smallest doc_id.
+
+    Null ids come last. Rows are told apart by a number of their own, so a
+    repeated or null doc_id never drops or keeps another row. They are saved
+    with it because a second scan could number them differently.
+    """
+    rows = saved(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    keyed = rows.select(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "number").alias("key"),
+                        "row.text")
+    groups = simhash.near_duplicate_groups(keyed, "key", "text", jobs.SHINGLE_WORDS, jobs.FINGERPRINT_DISTANCE)
+    copies = groups.where("doc_id <> component_id").select("doc_id.number")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import pytest
 import xxhash
 
+import corpus_pipeline
 from wakeline.llm import exact_dedup, simhash
 from wakeline.llm.components import connected_components
 
@@ -110,3 +111,16 @@ def test_empty_tables_and_null_ids(spark):
         (0, "a"), (3, "b")]
     groups = simhash.near_duplicate_groups(docs, "doc_id", "text", 4, 4).collect()
     assert len(groups) == 4 and {r.component_id for r in groups} == {None, 3}
+
+
+def test_near_copies_go_by_row_whatever_their_ids(spark):
+    """Texts that differ only in case have equal fingerprints."""
+    one, two, three = (" ".join(f"{name}{n}" for n in range(50)) for name in ("red", "green", "blue"))
+    rows = [(2, one.upper()), (1, one), (2, two), (None, one.title()), (None, three), (None, three.upper()),
+            (None, two.upper()), (7, "alone"), (7, "apart")]
+    docs = spark.createDataFrame([(n, t, "clash") for n, t in rows], "doc_id long, text string, number string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.repartition(3), "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect()) == [
+        (0, three), (1, one), (2, two), (7, "alone"), (7, "apart")]
+    assert {r.text for r in kept.where("doc_id < 7").collect()} == {one, two}
