@@ -18,6 +18,7 @@ from wakeline.llm import (
     language_id,
     packing,
     personal_data,
+    repeated_text,
     secret_scan,
     sharding,
     simhash,
@@ -126,3 +127,9 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
     return packing.pack_sequences(read_table(spark, root, "documents"), "doc_id", "text", tokenizer_json(spark),
                                   SEQUENCE_TOKENS)
+
+
+def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands elsewhere too, and a digest of what is left."""
+    left = repeated_text.remove_repeated_text(read_table(spark, root, "documents"), "doc_id", "text")
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
