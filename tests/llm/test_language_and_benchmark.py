@@ -34,14 +34,23 @@ def test_odd_texts_have_defined_languages(spark):
         language_id.identify_language(F.col("text"), nothing, spark).alias("f")).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    """Each made-up language has a word of its own."""
+    words = {f"l{n}": "".join(chr(97 + int(d)) for d in f"{n:03}") * 3 for n in range(130)}
+    docs = spark.createDataFrame([(n, f"{w} {w}", k) for n, (k, w) in enumerate(words.items())], "id long, t string, l string")
+    learned = language_id.learn_languages(docs, "t", "l", "id")
+    found = docs.select("l", language_id.identify_language(F.col("t"), learned, spark).alias("f")).collect()
+    assert len(learned.languages) == 130 and all(r.l == r.f.language for r in found)
+
+
 def test_filters_never_lose_a_gram():
     rng = np.random.default_rng(1)
-    grams = {f"l{n}": rng.integers(0, 1 << 63, 3000).astype(np.uint64) for n in range(20)}
+    grams = {f"l{n}": rng.integers(0, 1 << 63, 3000).astype(np.uint64) for n in range(150)}
     filters = language_id.LanguageFilters.build(grams, 16)
     for bit, name in enumerate(filters.languages):
-        assert (filters.masks(grams[name]) >> np.uint64(bit) & np.uint64(1)).all()
+        assert language_id.has_bit(filters.masks(grams[name]), bit).all()
     strange = rng.integers(0, 1 << 63, 20_000).astype(np.uint64)
-    seen = [float(np.mean(filters.masks(strange) >> np.uint64(b) & np.uint64(1))) for b in range(20)]
+    seen = [float(np.mean(language_id.has_bit(filters.masks(strange), bit))) for bit in range(150)]
     assert np.allclose(seen, filters.false_positives(), atol=0.005)
 
 

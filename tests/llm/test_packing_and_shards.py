@@ -40,6 +40,11 @@ def test_packing_is_whole_tight_and_gapless(spark, docs, capacity):
     assert pieces.sequence_id.nunique() <= -(-pieces.length.sum() // capacity) * 1.03 + 1
 
 
+def test_very_long_white_space_has_its_ids(spark):
+    vocabulary, text = jobs.tokenizer_json(spark), "a" + " " * 2_000_000 + "b"
+    assert packing.load_encoder(vocabulary)(text) == Tokenizer.from_str(vocabulary).encode(text).ids
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plan_is_close_to_the_least_possible(seed):
     rng = np.random.default_rng(seed)

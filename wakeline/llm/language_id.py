@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of letter n-grams.
 
-One array of cells serves all languages: bit ``l`` of every cell belongs to the
-Bloom filter of language ``l``. Looking up an n-gram ANDs its cells, which
+One array of cells serves all languages: bit ``l`` of every cell, which takes as
+many words as there are 64 languages, belongs to the Bloom filter of language ``l``. Looking up an n-gram ANDs its cells, which
 yields the mask of all languages that contain it. The hits of each language
 over a text, corrected for the false positives its filter is expected to give,
 decide the language.
@@ -26,7 +26,7 @@ SLICE = 1 << 19
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bloom filters of up to 64 languages, sliced by bit over shared cells."""
+    """Bloom filters of any number of languages, sliced by bit over shared cells."""
 
     languages: tuple[str, ...]
     cells: np.ndarray
@@ -34,17 +34,15 @@ class LanguageFilters:
     @classmethod
     def build(cls, grams: dict[str, np.ndarray], cell_bits: int) -> LanguageFilters:
         """Filters with 2**``cell_bits`` cells from each language's n-gram codes."""
-        if len(grams) > 64:
-            raise ValueError(f"at most 64 languages fit one filter, got {len(grams)}")
         languages = tuple(sorted(grams))
-        cells = np.zeros(1 << cell_bits, np.uint64)
+        cells = np.zeros((1 << cell_bits, -(-len(languages) // 64)), np.uint64)
         for bit, language in enumerate(languages):
             for at in _places(grams[language], len(cells)):
-                cells[at] |= np.uint64(1 << bit)
+                cells[at, bit // 64] |= np.uint64(1 << bit % 64)
         return cls(languages, cells)
 
     def masks(self, codes: np.ndarray) -> np.ndarray:
-        """For each n-gram code, the bit mask of the languages containing it."""
+        """For each n-gram code, the bit mask of the languages containing it, 64 to a word."""
         first, *others = _places(codes, len(self.cells))
         found = self.cells[first]
         for at in others:
@@ -53,10 +51,14 @@ class LanguageFilters:
 
     def false_positives(self) -> np.ndarray:
         """Expected share of unseen n-grams that each language's filter reports."""
-        fill = [float(np.mean(self.cells >> np.uint64(b) & np.uint64(1))) for b in range(len(self.languages))]
+        fill = [float(np.mean(has_bit(self.cells, bit))) for bit in range(len(self.languages))]
         return np.power(fill, len(HASHES))
 
 
+def has_bit(masks: np.ndarray, bit: int) -> np.ndarray:
+    return (masks[:, bit // 64] >> np.uint64(bit % 64) & np.uint64(1)).astype(bool)
+
+
 def _places(codes: np.ndarray, cells: int) -> list[np.ndarray]:
     shift = np.uint64(64 - cells.bit_length() + 1)
     return [(codes * np.uint64(h)) >> shift for h in HASHES]
@@ -129,11 +131,9 @@ def learn_languages(labelled: DataFrame, text: str, language: str, key: str, row
     """
     rows = (labelled.select(F.col(text).alias("text"), F.col(language).alias("language"), F.col(key).alias("key"))
             .where("text IS NOT NULL AND language IS NOT NULL AND key IS NOT NULL"))
-    sizes = {r.language: r["count"] for r in rows.groupBy("language").count().limit(65).collect()}
-    if not sizes:
-        return LanguageFilters((), np.zeros(1, np.uint64))
-    shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < shares[F.col("language")] * (1 << 20))
+    sizes = rows.groupBy("language").agg(F.count("*").alias("size"))
+    chosen = rows.join(sizes, "language").where(
+        F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < (1 << 20) * rows_per_language / F.col("size"))
     counts = (chosen.select("language", "text").mapInPandas(_gram_counts, "language string, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     total = F.sum("n").over(Window.partitionBy("language"))
@@ -163,7 +163,7 @@ def identify_language(text: Column, filters: LanguageFilters, spark) -> Column:
             np.add.at(seen, row, np.bincount(piece, minlength=len(rows)))
             masks = known.masks(codes)
             for bit in range(len(known.languages)):
-                found = piece[(masks >> np.uint64(bit) & np.uint64(1)).astype(bool)]
+                found = piece[has_bit(masks, bit)]
                 np.add.at(hits[:, bit], row, np.bincount(found, minlength=len(rows)))
         if not known.languages:
             return pd.DataFrame({"language": UNDETERMINED, "score": np.zeros(len(texts))})

@@ -15,7 +15,7 @@ import json
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,22 +38,32 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-def load_encoder(vocabulary: str):
-    """An encoder for the JSON text of a byte-level BPE tokenizer.
+def load_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """A function from text to ids for the JSON text of a byte-level BPE tokenizer.
 
     Its ids equal those of the ``tokenizers`` library with nothing put before or
     after a text; added tokens that a text spells out have their own ids. In
     such a vocabulary ids follow the order of merges, which is all that the
-    faster ``tiktoken`` needs.
+    faster ``tiktoken`` needs. It refuses texts with about a million spaces in a
+    row; ``tokenizers`` itself encodes those.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     to_byte = byte_characters()
     tokenizer = json.loads(vocabulary)
     special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
     ranks = {bytes(map(to_byte.__getitem__, token)): rank
              for token, rank in tokenizer["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, doc_id: str, text: str, vocabulary: str, capacity: int,
@@ -66,11 +76,11 @@ def token_pieces(docs: DataFrame, doc_id: str, text: str, vocabulary: str, capac
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(shared.value)
+        encode = load_encoder(shared.value)
         for batch in batches:
             rows = []
             for key, content in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encoder.encode(content or "", allowed_special="all") + [end_id], "<u4")
+                ids = np.array(encode(content or "") + [end_id], "<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(key, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])

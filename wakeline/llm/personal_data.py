@@ -121,7 +121,7 @@ def words(*stems: str) -> re.Pattern:
 DETECTORS = (
     Detector("email", emails, lambda s: True, 0.9, words("mail", "e-mail", "contact", "correo"), certain=True),
     Detector("ip", matches(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
-             lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split(".")),
+             lambda s: all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in s.split("."))),
              0.6, words("ip", "host", "server", "address"), certain=True),
     Detector("card", matches(r"[0-9](?:[ -]?[0-9]){11,}"), lambda s: len(digits(s)) <= 19 and luhn(s),
              0.6, words("card", "visa", "master", "credit", "karte", "carte", "tarjeta"), certain=True),
