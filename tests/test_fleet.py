@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.learning.boosting import BoostingSettings
 from wakeline.operators import drift, fleet
 from wakeline.plans import classify
-from wakeline.streaming.track_classes import current_classes, start_track_classes
+from wakeline.streaming.vessel_features import current_rows, start_vessel_features
 
 
 def distances(spark, rows):
@@ -69,16 +69,16 @@ def test_streamed_predictions_rest_on_whole_tracks(spark):
     other = (2, 7.0, 0.0, 1.0, 0.0, "1001 00:00:00", None, "b.csv", 1)
     bad = (3, 7.0, 0.0, 1.0, 0.0, "nan", None, "c.csv", 1)
 
-    def track(reports):  # latitudes in track order
-        return reports.groupBy("ship").agg(F.array_sort(F.collect_list(F.struct("seq", "lat")))["lat"].alias("lats"))
+    def track(vessels):  # what tells the tracks below apart
+        return vessels.select("ship", "reports", F.array("lat", "lat_50", "lat_max").alias("lats"))
 
     def land_and_read(name, rows):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/in/{name}")
-        start_track_classes(spark, f"{base}/in/*/*.parquet", f"{base}/t", f"{base}/ck", track).awaitTermination()
-        return {r.ship: (r.reports, r.lats) for r in current_classes(spark, f"{base}/t").collect()}
+        start_vessel_features(spark, f"{base}/in/*/*.parquet", f"{base}/t", f"{base}/ck", track).awaitTermination()
+        return {r.ship: (r.reports, r.lats) for r in current_rows(spark, f"{base}/t").collect()}
 
-    assert land_and_read("p1", [line[3], other, bad]) == {1: (1, [3.0]), 2: (1, [7.0])}
-    assert land_and_read("p2", [line[1], line[3], line[2]]) == {1: (3, [1.0, 2.0, 3.0]), 2: (1, [7.0])}
+    assert land_and_read("p1", [line[3], other, bad]) == {1: (1, [3.0] * 3), 2: (1, [7.0] * 3)}
+    assert land_and_read("p2", [line[1], line[3], line[2]]) == {1: (3, [1.0, 2.0, 3.0]), 2: (1, [7.0] * 3)}
 
 
 def test_classification_writes_submission_and_metrics(spark, odd_root):
