@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from wakeline.functions.projection import mercator_x, mercator_y
 from wakeline.functions.stats import argmax_index, adjusted_skewness, sample_corr, sample_cov
 from wakeline.functions.timeparse import parse_report_time, seconds_between
+from wakeline.operators.aggregates import aggregate, group_stats
 
 
 def test_report_time_layout_and_calendar(spark):
-    texts = ["1007 05:43:09", "0229 12:00:00", "1105 24:00:00", "1105 8:0:0", "11/05 08:00:00",
+    texts = ["1007 05:43:09", "0229 12:00:00", "1105 24:00:00", "1105 8:0:0", "1105 08:00:00\n", "11/05 08:00:00",
              "1340 00:00:00", "1131 06:10:00", "", "nan", " 1007 05:43:09", "1007 05:43:60", None]
     df = spark.createDataFrame([(t,) for t in texts], "time string")
     got = [r.ts for r in df.select(parse_report_time("time").alias("ts")).collect()]
@@ -22,6 +23,15 @@ def test_report_time_in_a_leap_year(spark):
     assert str(df.select(parse_report_time("time", 2024).alias("t")).first().t) == "2024-02-29 12:00:00"
 
 
+def test_nan_counts_as_null_in_every_aggregate(spark):
+    """Positions are made up for the test."""
+    rows = [(1, 1.0, 2.0), (1, math.nan, 4.0), (1, 3.0, None), (2, math.nan, math.nan)]
+    df = spark.createDataFrame(rows, "ship long, lat double, lon double")
+    found = aggregate(df, [group_stats(["lat", "lon"])]).orderBy("ship").collect()
+    assert found[0][1:7] == (3.0, 1.0, 2.0, math.sqrt(2), 4.0, 2) and found[0].lon_sum == 6.0
+    assert found[1].lat_count == 0 and found[1].lat_max is None and found[1].lon_mean is None
+
+
 def test_signed_seconds_keep_whole_days(spark):
     df = spark.createDataFrame([("1110 23:40:00", "1112 00:40:00")], "a string, b string")
     row = df.select(seconds_between(parse_report_time("a"), parse_report_time("b")).alias("s"),

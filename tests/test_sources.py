@@ -1,6 +1,8 @@
 """CSV track files: positional columns, line numbers across file splits, and
 exactly-once ingest across restarts. All rows below are made up for the test."""
 
+import csv
+import io
 import os
 import shutil
 import tempfile
@@ -122,3 +124,17 @@ def test_replayed_batch_keeps_its_own_rows(spark, landing):
     assert spark.read.parquet(paths.table).count() == first == len(_expected())
     _write_batch(batch, 1, paths)
     assert spark.read.parquet(paths.table).count() == first
+
+
+def test_quotes_and_commas_survive_writing_and_reading(spark):
+    names = ['a "b" c', "a,b", '"', "back\\slash", ' " , "']
+    path = tempfile.mkdtemp(prefix="wakeline-quotes-") + "/out"
+    write_predictions(spark.createDataFrame(list(enumerate(names)), "ship long, pred string"), path)
+    assert [r.pred for r in read_predictions(spark, path).orderBy("ship").collect()] == names
+    written = "\n".join(r.value for r in spark.read.text(path).collect())
+    assert [row[1] for row in csv.reader(written.splitlines())] == names
+    root = tempfile.mkdtemp(prefix="wakeline-landing-")
+    lines = io.StringIO()
+    csv.writer(lines).writerows([["h"] * 7] + [[1, 2.0, 3.0, 4.0, 5.0, "1001 00:00:00", name] for name in names])
+    _land(root, {"x.csv": lines.getvalue()})
+    assert [r.type for r in read_track_csv(spark, root).orderBy("line_no").collect()] == names

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted layout: four date digits, a space, two-digit hour, minute
-# and second separated by colons.
-REPORT_TIME_PATTERN = r"^\d{4} \d{2}:\d{2}:\d{2}$"
+# and second separated by colons, and nothing after them, not even a line break.
+REPORT_TIME_PATTERN = r"^\d{4} \d{2}:\d{2}:\d{2}\z"
 DEFAULT_YEAR = 1900
 
 
@@ -38,6 +38,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return F.timestamp_diff("SECOND", earlier, later)
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds since 1970 on the zone-free clock."""
+    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), ts)
+
+
 def time_parts(ts: Column | str) -> dict[str, Column]:
     """Day of month, hour, minute, second and calendar date of ``ts``."""
     ts = F.col(ts) if isinstance(ts, str) else ts

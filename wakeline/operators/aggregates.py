@@ -15,8 +15,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from wakeline.functions.stats import adjusted_skewness, argmax_index, guard_zero, sample_corr, sample_cov
+from wakeline.functions.stats import (adjusted_skewness, argmax_index, guard_zero, nan_to_null, sample_corr,
+                                      sample_cov)
 from wakeline.functions.timeparse import seconds_between
 
 Block = dict[str, Column]
@@ -157,7 +159,8 @@ def first_point_block(columns: Sequence[str] = tuple(FIRST_POINT_COLUMNS)) -> Bl
 
 
 def aggregate(df: DataFrame, blocks: Iterable[Mapping[str, Column]], key: str = "ship") -> DataFrame:
-    """Evaluate all blocks in one grouped aggregation."""
+    """Evaluate all blocks in one grouped aggregation. NaN counts as null."""
+    df = df.withColumns({f.name: nan_to_null(f.name) for f in df.schema if f.dataType == DoubleType()})
     merged: dict[str, Column] = {}
     for block in blocks:
         merged.update(block)

@@ -1,12 +1,12 @@
-"""Fleet-level maps: where each fishing method is at work, and which vessels
-came near one another."""
+"""Fleet-level maps: where each fishing method is at work, where all vessels
+were at common times, and which of them came near one another."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.timeparse import seconds_between
+from wakeline.functions.timeparse import epoch_seconds, seconds_between
 from wakeline.operators.ordering import order_tracks
 
 EARTH_RADIUS_KM = 6371.0088
@@ -43,6 +43,33 @@ def fishing_effort(reports: DataFrame, vessels: DataFrame, cells_per_degree: int
                  (F.sum("seconds") / 3600).alias("hours")))
 
 
+def positions_at_hours(reports: DataFrame, longest_gap: int = 2 * 3600) -> DataFrame:
+    """Where every ship was at each full hour: (ship, ts, lat, lon, gap_seconds).
+
+    ``reports`` have a position and a time; those of one ship at one time count
+    as one, at their mean. A ship has a row for an hour at which it reported, or
+    that lies between two reports at most ``longest_gap`` seconds apart; its
+    position is then on the straight line between them, in proportion to time.
+    Reports meet their predecessors in chunks of time, never a ship in one task.
+    """
+    fixes = reports.groupBy("ship", "ts").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+    fixes = fixes.withColumns({"at": epoch_seconds(F.col("ts")), "clock": F.lit(0)})
+    steps = order_tracks(fixes, ["at", "lat", "lon"], file_col="clock", line_col="at")
+    at, before = F.col("at"), F.col("prev_at")
+    near = F.coalesce(at - before <= longest_gap, F.lit(False))
+    first = F.when(near, F.floor(before / 3600) + 1).otherwise(F.ceil(at / 3600))
+    hours = (steps.withColumns({"first": first, "last": F.floor(at / 3600)}).where("first <= last")
+             .withColumn("hour", F.explode(F.sequence("first", "last"))).withColumn("hour", F.col("hour") * 3600))
+    reported, share = F.col("hour") == at, (F.col("hour") - before) / (at - before)
+
+    def between(c: str) -> Column:
+        return F.when(reported, F.col(c)).otherwise(F.col(f"prev_{c}") + share * (F.col(c) - F.col(f"prev_{c}")))
+
+    return hours.select("ship", F.timestamp_add("SECOND", F.col("hour") - at, F.col("ts")).alias("ts"),
+                        between("lat").alias("lat"), between("lon").alias("lon"),
+                        F.when(reported, 0).otherwise(at - before).cast("long").alias("gap_seconds"))
+
+
 def _position(lat: Column, lon: Column) -> dict[str, Column]:
     """Kilometres from the centre of the earth along three axes."""
     lat, lon = F.radians(lat), F.radians(lon)

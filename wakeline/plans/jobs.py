@@ -20,7 +20,8 @@ from wakeline.functions import projection, timeparse
 from wakeline.functions.projection import mercator_x, mercator_y
 from wakeline.functions.timeparse import time_parts
 from wakeline.operators import aggregates as A
-from wakeline.operators import cleaning, drift, features, fleet, labels, ordering, profile, quality, steps
+from wakeline.operators import (cleaning, drift, features, fleet, grounds, labels, ordering, phases, profile, quality,
+                                steps)
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.steps import (ordered_motion, step_columns_geo, step_columns_planar,
                                       track_table, with_xy)
@@ -92,12 +93,13 @@ def valid_reports(spark: SparkSession, root: str) -> DataFrame:
 def validate_reports(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined lines with the reason.
 
-    All distinct lines are written once, in a table partitioned by ``reason``:
-    the lines that pass lie in the partition without one.
+    All distinct lines are checked and written once, in a table partitioned by
+    ``reason``, where those that pass lie in the partition without one. The
+    others are then written to a table of their own.
     """
     checked = _write_parquet(spark, cleaning.checked_lines(_points(spark, root)), "checked_lines", "reason")
-    return checked.where("reason IS NOT NULL").select(
-        "split", "src_file", "line_no", "ship", F.col("time").alias("raw_time"), "reason")
+    return _write_parquet(spark, checked.where("reason IS NOT NULL").select(
+        "split", "src_file", "line_no", "ship", F.col("time").alias("raw_time"), "reason"), "quarantine")
 
 
 def parse_report_time(spark: SparkSession, root: str, year: int = 1900) -> DataFrame:
@@ -382,6 +384,11 @@ def track_segments(spark: SparkSession, root: str) -> DataFrame:
 
 # -- the fleet ----------------------------------------------------------------
 
+def _fixes(spark: SparkSession, root: str) -> DataFrame:
+    """Valid reports whose position can be true."""
+    return track_reports(spark, root).where(cleaning.on_earth()).where("NOT (lat = 0 AND lon = 0)")
+
+
 def fishing_effort_map(spark: SparkSession, root: str) -> DataFrame:
     """Reports, vessels and hours of each fishing method per quarter-degree cell."""
     reports = track_reports(spark, root, T.TRAIN)
@@ -390,8 +397,24 @@ def fishing_effort_map(spark: SparkSession, root: str) -> DataFrame:
 
 def vessel_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of vessels that came within 5 km of one another within half an hour."""
-    fixes = track_reports(spark, root).where(cleaning.on_earth()).where("NOT (lat = 0 AND lon = 0)")
-    return fleet.vessel_encounters(fixes)
+    return fleet.vessel_encounters(_fixes(spark, root))
+
+
+def fleet_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Where every vessel was at each full hour, between reports at most two hours apart."""
+    return fleet.positions_at_hours(_fixes(spark, root))
+
+
+def fishing_grounds(spark: SparkSession, root: str) -> DataFrame:
+    """The connected sea areas that hold half of each fishing method's slow reports."""
+    reports = track_reports(spark, root, T.TRAIN)
+    slow = reports.where(cleaning.on_earth()).where("v > 0.5 AND v <= 5")
+    return grounds.fishing_grounds(slow, labels.vessel_first_point(reports))
+
+
+def behaviour_phases(spark: SparkSession, root: str) -> DataFrame:
+    """Every track divided into phases of steady speed."""
+    return phases.steady_phases(track_reports(spark, root))
 
 
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:

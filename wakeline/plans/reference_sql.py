@@ -447,3 +447,22 @@ FROM met WHERE km <= 5 GROUP BY ship_a, ship_b""")
 
 REFERENCE_SQL["fishing_effort_map"] = FISHING_EFFORT_MAP_SQL
 REFERENCE_SQL["vessel_encounters"] = VESSEL_ENCOUNTERS_SQL
+
+FLEET_POSITIONS_SQL = with_common_tables("""
+, fixes AS (
+  SELECT ship, ts, avg(lat) AS lat, avg(lon) AS lon FROM valid
+  WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0) GROUP BY ship, ts),
+pairs AS (
+  SELECT *, lag(ts) OVER w AS t0, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0
+  FROM fixes WINDOW w AS (PARTITION BY ship ORDER BY ts)),
+hours AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', t0) + INTERVAL 1 HOUR, ts, INTERVAL 1 HOUR)) AS h,
+         epoch(ts) - epoch(t0) AS gap
+  FROM pairs WHERE epoch(ts) - epoch(t0) <= 7200)
+SELECT ship, h AS ts, lat0 + (lat - lat0) * (epoch(h) - epoch(t0)) / gap AS lat,
+       lon0 + (lon - lon0) * (epoch(h) - epoch(t0)) / gap AS lon, gap::BIGINT AS gap_seconds
+FROM hours WHERE h < ts
+UNION ALL
+SELECT ship, ts, lat, lon, 0 FROM fixes WHERE date_trunc('hour', ts) = ts""")
+
+REFERENCE_SQL["fleet_positions"] = FLEET_POSITIONS_SQL

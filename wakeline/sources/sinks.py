@@ -18,11 +18,11 @@ def write_predictions(predictions: DataFrame, path: str, single_file: bool = Tru
     out = predictions.select("ship", "pred")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", False).option("encoding", "UTF-8").options(
+    out.write.mode("overwrite").option("header", False).option("encoding", "UTF-8").option("escape", '"').options(
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     return path
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read a submission written by ``write_predictions`` back as (ship, pred)."""
-    return spark.read.schema(PREDICTION_SCHEMA).option("header", False).csv(path)
+    return spark.read.schema(PREDICTION_SCHEMA).option("header", False).option("escape", '"').csv(path)

@@ -1,8 +1,9 @@
 """Per-vessel CSV track files: one header line, then seven positional columns.
 
 Columns are named by position through a declared schema, so header text is
-irrelevant; empty fields read as null and ``NaN`` as NaN. Each row keeps
-its file (relative to the landing root) and its data line number from 1.
+irrelevant; empty fields read as null and ``NaN`` as NaN. A value may be quoted,
+with quotes inside it doubled, but may not hold a line break. Each row keeps its
+file (relative to the landing root) and its data line number from 1.
 
 CSV carries no row index, so line numbers come from the physical read: a
 file split is read in order by one task, which makes (split start,
@@ -27,6 +28,7 @@ CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "true",
     "encoding": "UTF-8",
+    "escape": '"',
     "mode": "PERMISSIVE",
     "recursiveFileLookup": "true",
     "pathGlobFilter": "*.csv",

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from wakeline.functions.stats import nan_to_null
-from wakeline.functions.timeparse import parse_report_time
+from wakeline.functions.timeparse import epoch_seconds, parse_report_time
 from wakeline.operators.features import GEO_MODEL_INPUTS
 from wakeline.sources.tables import POINT_COLUMNS
 from wakeline.streaming.vessel_stats import POINT_SCHEMA
@@ -231,7 +231,7 @@ def vessel_features(reports: DataFrame) -> DataFrame:
     valid = (reports.select(*POINT_COLUMNS).withColumn("parsed", parse_report_time("time"))
              .where("parsed IS NOT NULL AND ship IS NOT NULL")
              .select("ship", "src_file", F.col("line_no").alias("line"), "type",
-                     F.unix_seconds(F.col("parsed").cast("timestamp")).cast("double").alias("ts"),
+                     epoch_seconds(F.col("parsed")).cast("double").alias("ts"),
                      *[nan_to_null(c).alias(c) for c in ("lat", "lon", "v", "d")]))
     return valid.groupBy("ship").transformWithStateInPandas(
         statefulProcessor=TrackState(), outputStructType=FEATURE_SCHEMA, outputMode="Update", timeMode="None")
