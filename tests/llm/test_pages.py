@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import math
 import zipfile
 
 import pyarrow as pa
@@ -112,3 +113,45 @@ def test_asides_longer_than_the_article_stay_out(aside):
     other = f"<{aside}><article>{'An opinion. ' * 50}</article></{aside.split()[0]}>" if "comments" in aside else (
         f"<{aside}>{'Small print. ' * 50}</{aside.split()[0]}>")
     assert html_text.main_text(f"<body><article>{ARTICLE}</article>{other}") == TEXT
+
+
+PROSE = "".join(f"<p>{n}. {'A sentence of the story. ' * 12}</p>" for n in range(4))
+
+
+@pytest.mark.parametrize("story", ["div", "div><div", "section"])
+def test_loose_text_around_the_article_stays_out(story):
+    """No name or tag tells what these parts are: only their density does."""
+    ends = "</div></div>" if "><" in story else f"</{story}>"
+    page = f"""<body><div>Welcome, <b>guest</b></div><div>Great shoes, half the price! <a href=/buy>Buy</a></div>
+        <{story}><h1>Title</h1>{PROSE}{ends}<div>(c) 2020 The Paper, all rights reserved</div></body>"""
+    want = "Title " + " ".join(f"{n}. {'A sentence of the story. ' * 12}".strip() for n in range(4))
+    assert html_text.main_text(page) == want
+    dense = page.replace("Welcome, ", "The first part of this story stands outside its other parts. " * 12)
+    assert html_text.main_text(dense).startswith("The first part of this story") and want in html_text.main_text(dense)
+
+
+def test_densities_equal_a_plain_count():
+    """Composite text density as published, worked out anew for every element."""
+    elements = html_text.in_order(html_text.parse(f"<body>{LINKS}<div>{ARTICLE}<p><a href=x>More</a> of it</p></div>{PROSE}"))
+    html_text.weigh(elements)
+
+    def below(node):
+        return [e for c in node.children() for e in (c, *below(c))]
+
+    def chars(nodes):
+        return sum(len(p.strip()) for e in nodes for p in e.parts if isinstance(p, str))
+
+    linked = chars([e for e in elements if e.linked]) / chars(elements)
+    for node in elements:
+        inner = [node, *below(node)]
+        c, t = max(1, chars(inner)), max(1, len(inner) - 1)
+        lc, lt = max(1, chars([e for e in inner if e.linked])), max(1, sum(e.tag == "a" for e in inner[1:]))
+        unlinked = max(1, chars([e for e in inner if not e.linked]))
+        base = math.log(c / unlinked * chars([e for e in inner if e.linked]) + linked * c + math.e)
+        assert math.isclose(node.density, chars(inner) / t * max(0, math.log(c / lc * t / lt)) / base), node.tag
+
+
+def test_time_grows_with_the_length_of_the_page():
+    """Each of these took minutes when every tag climbed the whole tree."""
+    for page in ("<div>" * 60_000 + "x" + "</section>" * 60_000, "<b>" * 60_000 + "<li>x" * 60_000):
+        assert "x" in html_text.main_text(page)

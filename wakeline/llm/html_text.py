@@ -5,7 +5,10 @@ for each tag below an element, lowered where much of the text is links. Summed
 over the blocks right below an element it peaks where the paragraphs of an article
 meet; the least dense element between there and the body sets the threshold
 that other parts of the page must reach to count as content. Density grows with
-length, so short parts count as well if less than half of their text is links.
+length, so short parts count as well if most of their text stands in paragraphs,
+headings or lists and less than half of it is links. Loose text, such as a
+greeting, a copyright line or an advert in a ``div``, counts only where it is dense
+or stands between the parts of the article.
 Menus, adverts and the like take part in the densities but are never written.
 """
 
@@ -14,6 +17,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -38,6 +42,7 @@ ENDS_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("t
                 "th": ("td", "th"), "option": ("option",)}
 BOUNDARY = frozenset("ul ol dl table article section div body".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 
 # Elements, and names in class, id or role, that mark what isn't the article.
 ASIDE_TAGS = frozenset("nav footer aside form button select dialog menu object svg canvas".split()) | RAW
@@ -61,7 +66,8 @@ class Element:
 
     ``densest`` is the element with the largest density sum in its subtree.
     ``kept_chars`` leaves out asides, and ``line_chars`` all blocks below; of
-    both, ``kept_links`` and ``line_links`` are the characters in links.
+    both, ``kept_links`` and ``line_links`` are the characters in links, and
+    ``block_chars`` those that stand in paragraphs, headings or lists.
     """
 
     tag: str
@@ -75,6 +81,7 @@ class Element:
     link_tags: int = 0
     kept_chars: int = 0
     kept_links: int = 0
+    block_chars: int = 0
     line_chars: int = 0
     line_links: int = 0
     density: float = 0.0
@@ -112,7 +119,16 @@ def aside_kind(tag: str, attributes: str, within: Element) -> int:
 def parse(page: str) -> Element:
     """The tree of a page; unclosed and stray tags are tolerated."""
     root = node = Element("html", None)
-    at = 0
+    at, still_open = 0, Counter()
+
+    def close(opened: Element) -> Element:
+        """End the elements from the current one up to ``opened``."""
+        below = node
+        while below is not opened.parent:
+            still_open[below.tag] -= 1
+            below = below.parent
+        return below
+
     found = TAG.search(page)
     while found:
         if found.start() > at:
@@ -120,27 +136,28 @@ def parse(page: str) -> Element:
         at = found.end()
         tag = (found[2] or "").lower()
         if tag and found[1]:
-            opened = node
+            opened = node if still_open[tag] else root
             while opened.parent and opened.tag != tag and not (tag in INLINE and opened.tag not in INLINE):
                 opened = opened.parent
             if opened.parent and opened.tag == tag:
-                node = opened.parent
+                node = close(opened)
         elif tag and tag not in ("html", "head", "body"):
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
                 at = end.end() if end else len(page)
             else:
-                closes = ("p",) if tag in ENDS_PARAGRAPH else ()
-                opened = node
-                while opened.parent and opened.tag not in (closes + ENDS_SIBLING.get(tag, ())):
+                closes = (("p",) if tag in ENDS_PARAGRAPH else ()) + ENDS_SIBLING.get(tag, ())
+                opened = node if any(still_open[c] for c in closes) else root
+                while opened.parent and opened.tag not in closes:
                     opened = root if opened.tag in BOUNDARY else opened.parent
                 if opened.parent:
-                    node = opened.parent
+                    node = close(opened)
                 if tag in EMPTY:
                     node.parts.append("" if tag == "wbr" else " ")
                 else:
                     child = Element(tag, node, aside_kind(tag, found[3], node), node.linked or tag == "a")
                     node.parts.append(child)
+                    still_open[tag] += 1
                     node = child
         found = TAG.search(page, at)
     node.parts.append(html.unescape(UNFINISHED.sub("", page[at:])))
@@ -196,6 +213,7 @@ def weigh(elements: list[Element]) -> None:
         kept = [c for c in below if not c.aside]
         line = [c for c in kept if c.tag in INLINE]
         node.kept_chars = own + sum(c.kept_chars for c in kept)
+        node.block_chars = node.kept_chars if node.tag in TEXT_BLOCKS else sum(c.block_chars for c in kept)
         node.kept_links = node.linked * own + sum(c.kept_links for c in kept)
         node.line_chars = own + sum(c.line_chars for c in line)
         node.line_links = node.linked * own + sum(c.line_links for c in line)
@@ -211,8 +229,8 @@ def weigh(elements: list[Element]) -> None:
         node.densest = max([node, *(c.densest for c in below)], key=lambda n: n.density_sum)
 
 
-def content(elements: list[Element]) -> set[Element]:
-    """The roots of all subtrees that hold main text.
+def content(elements: list[Element]) -> tuple[set[Element], set[Element]]:
+    """The roots of all subtrees that hold main text, and the elements around the densest of them.
 
     A heading beside the text or around it belongs to it even if it is a link.
     """
@@ -225,11 +243,12 @@ def content(elements: list[Element]) -> set[Element]:
     chosen, waiting = {best}, [elements[0]]
     while waiting:
         node = waiting.pop()
-        if node.kept_chars and (node.density >= threshold or 2 * node.kept_links < node.kept_chars
+        in_blocks = 2 * node.block_chars > node.kept_chars and 2 * node.kept_links < node.kept_chars
+        if node.kept_chars and (node.density >= threshold or in_blocks
                                 or node.tag in HEADINGS and node.parent in around):
             chosen.add(node.densest)
         waiting += [c for c in node.children() if c not in chosen and not c.aside]
-    return chosen
+    return chosen, around
 
 
 def main_text(page: str | None) -> str:
@@ -237,7 +256,7 @@ def main_text(page: str | None) -> str:
     elements = in_order(parse(page or ""))
     free_article(elements)
     weigh(elements)
-    chosen, pieces = content(elements), []
+    (chosen, around), pieces = content(elements), []
     # Each part with whether it lies in a chosen subtree and whether its line is written.
     waiting: list[tuple[str | Element, bool, bool]] = [(elements[0], False, False)]
     while waiting:
@@ -251,7 +270,7 @@ def main_text(page: str | None) -> str:
             continue
         inside = inside or part in chosen
         if part.tag not in INLINE:
-            written = 2 * part.line_links < part.line_chars
+            written = part in around and 2 * part.line_links < part.line_chars
         written = written or inside
         waiting += [(gap, True, True), *((p, inside, written) for p in reversed(part.parts)), (gap, True, True)]
     return " ".join("".join(pieces).split())

@@ -34,7 +34,7 @@ NAME_SCORES = {
     "password": 0.9, "passwd": 0.9, "pwd": 0.8, "passphrase": 0.9, "secret": 0.9, "token": 0.7, "apikey": 0.8,
     "credential": 0.8, "credentials": 0.8, "private": 0.5, "auth": 0.5, "key": 0.5, "signature": 0.4, "salt": 0.4,
 }
-PLACEHOLDER = re.compile(r"example|changeme|placeholder|your[-_ ]|xxxx|\*\*\*|<.*>|\$\{|%\(|^(?:none|null|true|false)$",
+PLACEHOLDER = re.compile(r"example|changeme|placeholder|your[-_ ]|xxxx|\*\*\*|<[^<>\n]*>|\$\{|%\(|^(?:none|null|true|false)$",
                          re.IGNORECASE)
 OPERATOR = re.compile(r":=|=>|==|[!<>]=|[:=]")
 VALUE = re.compile(r"[ \t]*(?:\"((?:[^\"\\\n]|\\.)*+)\"|'((?:[^'\\\n]|\\.)*+)'|([^\s\"',;(){}\[\]]++))")
