@@ -53,9 +53,9 @@ def test_removal_equals_plain_count(spark, texts, task_bytes):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == plain_removal(texts)
 
 
-@pytest.mark.parametrize("shard_bytes", [700, 5000, 1 << 20])
-def test_merged_shards_equal_plain_count(monkeypatch, texts, shard_bytes):
-    monkeypatch.setattr(repeated_text, "SHARD_BYTES", shard_bytes)
+@pytest.mark.parametrize("shard_windows", [90, 5000, 1 << 20])
+def test_merged_shards_equal_plain_count(monkeypatch, texts, shard_windows):
+    monkeypatch.setattr(repeated_text, "SHARD_WINDOWS", shard_windows)
     pieces = [t.encode() for t in texts if t and len(t) >= WINDOW]
     copies = [1 + (n % 7 == 0) for n in range(len(pieces))]
     times = Counter()

@@ -8,13 +8,13 @@ windows are found by merging Burrows-Wheeler transforms:
    Neighbouring windows of one key form a piece. Pieces that may hold repeated
    windows are brought together by key, equal pieces only once, with their count.
 2. A task sorts the suffixes of one shard of its pieces after another and keeps
-   each shard's transform: what stands before each suffix. The transforms are
-   then merged. Rounds of refinement put the interleave of the shards in order
+   each shard's transform: what stands before its sorted suffixes. The transforms
+   are then merged. Rounds of refinement put the interleave of the shards in order
    symbol by symbol, without comparing suffixes. Suffixes that still lie in one
    interval after the last round share a whole window.
 3. The repeated windows are cut out of the texts.
 
-A symbol is a run of 50 bytes, so windows of 400 bytes take eight rounds.
+A symbol is a run of 40 bytes, so windows of 400 bytes take ten rounds.
 """
 
 from __future__ import annotations
@@ -32,14 +32,14 @@ from pyspark.sql import types as T
 from wakeline.llm.tables import saved
 
 WINDOW = 400
-SYMBOL = 50
-GRAM = 128  # bytes hashed for the key of a window
+SYMBOL = 40
+GRAM = 100  # bytes hashed for the key of a window
 # Texts are read, and pieces cut, in parts of at most so many windows.
 PART_WINDOWS = 1 << 18
 PIECE_WINDOWS = 1024
-# Bytes of pieces that a task merges at once, and of each shard among them.
+# Bytes of pieces that a task merges at once, and windows of each shard among them.
 TASK_BYTES = 1 << 21
-SHARD_BYTES = 1 << 19
+SHARD_WINDOWS = 1 << 17
 
 # A polynomial hash modulo 2**64 over random byte values.
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -105,57 +105,61 @@ def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else [pa.array([], field.type) for field in schema], schema=schema)
 
 
-def _ranks(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1].astype(np.uint64)
+def _in_order(symbols: np.ndarray) -> np.ndarray:
+    """Row numbers by symbol, equal ones as they stand. Symbols have at most 32 bits."""
+    rows = np.sort(symbols << np.uint64(32) | np.arange(len(symbols), dtype=np.uint64))
+    return (rows & np.uint64(0xFFFFFFFF)).view(np.int64)
+
+
+def _ranks(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The rank of each pair of symbols, equal pairs sharing one."""
+    order = _in_order(low)
+    order = order[_in_order(high[order])]
+    pairs = high[order] << np.uint64(32) | low[order]
+    ranks = np.empty(len(order), np.uint64)
+    ranks[order] = np.cumsum(np.append(False, pairs[1:] != pairs[:-1]))
+    return ranks
 
 
 def _symbols(data: np.ndarray) -> np.ndarray:
     """The rank of the ``SYMBOL`` bytes from each position on, doubling the bytes compared."""
-    padded = np.append(data, np.zeros(8, np.uint8))[:len(data) + 7]
-    words = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view(">u8").ravel()
-    ranks, width = _ranks(words), 8
+    ranks, width = data.astype(np.uint64), 1
     while width < SYMBOL:
         step = min(width, SYMBOL - width)
-        ranks = _ranks(ranks << np.uint64(32) | np.append(ranks[step:], np.zeros(min(step, len(ranks)), np.uint64)))
+        later = np.append(ranks[step:], np.zeros(min(step, len(ranks)), np.uint64))
+        ranks = ranks << np.uint64(8 * width) | later if width < 4 else _ranks(ranks, later)
         width += step
     return ranks
 
 
-def _in_order(symbols: np.ndarray) -> np.ndarray:
-    """Row numbers by symbol, equal ones as they stand."""
-    low = np.uint64(0xFFFFFFFF)
-    return (np.sort(symbols << np.uint64(32) | np.arange(len(symbols), dtype=np.uint64)) & low).astype(np.int64)
-
+def transform(starts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sort a shard's windows and note, at each depth, the symbols that stand before its sorted suffixes.
 
-def _suffixes(positions: np.ndarray, short: np.ndarray, place: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """A shard's suffixes in order of their first window; those ``short`` of a symbol first."""
-    order = positions
+    Sorting begins with the suffixes after each window and takes in one symbol
+    more each round, until they are the suffixes from the window's start on.
+    """
+    order, before = starts + WINDOW, []
     for _ in range(WINDOW // SYMBOL):
-        before = order[place[order] >= SYMBOL] - SYMBOL
-        order = np.concatenate([short, before[_in_order(symbols[before])]])
-    return order
+        before.append(symbols[order - SYMBOL])
+        order = order[_in_order(before[-1])] - SYMBOL
+    return order, before
 
 
-def merge_transforms(transforms: list[np.ndarray], short: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def merge_transforms(transforms: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the sorted suffixes of several shards: (shard, interval) of each, in common order.
 
-    A transform names the symbol before each suffix, -1 at the start of a text.
-    ``short`` counts the suffixes that end before their first symbol does.
-    Suffixes in one interval have equal windows.
+    Each round refines the interleave by one symbol. Suffixes in one interval
+    at the end have equal windows.
     """
-    shard = np.repeat(np.arange(len(transforms)), [len(t) for t in transforms])
-    ended = np.repeat(np.arange(len(transforms)), short)
-    interval = np.zeros(len(shard), np.int64)
-    for _ in range(WINDOW // SYMBOL):
-        before = np.empty(len(shard), np.int64)
-        for n, transform in enumerate(transforms):
-            before[shard == n] = transform
-        rows = np.flatnonzero(before >= 0)
-        rows = rows[_in_order(before[rows].astype(np.uint64))]
-        parted = (np.diff(before[rows], prepend=-1) != 0) | (np.diff(interval[rows], prepend=-1) != 0)
-        shard = np.concatenate([ended, shard[rows]])
-        interval = np.concatenate([np.zeros(len(ended), np.int64), np.cumsum(parted)])
-    return shard, interval
+    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t[0]) for t in transforms])
+    interval = np.zeros(len(shard), np.uint64)
+    before = np.empty(len(shard), np.uint64)
+    for symbols in zip(*transforms):
+        before[np.argsort(shard, kind="stable")] = np.concatenate(symbols)
+        rows = _in_order(before)
+        shard, pairs = shard[rows], (before << np.uint64(32) | interval)[rows]
+        interval = np.cumsum(np.append(False, pairs[1:] != pairs[:-1]), dtype=np.uint64)
+    return shard, interval.view(np.int64)
 
 
 def repeated_windows(pieces: list[bytes], copies: list[int]) -> list[tuple[int, int, int]]:
@@ -163,33 +167,23 @@ def repeated_windows(pieces: list[bytes], copies: list[int]) -> list[tuple[int,
 
     ``copies`` tells how often each piece stands in the texts.
     """
-    lengths = np.array([len(p) for p in pieces]) + 1  # one more for the end of the piece
+    lengths = np.array([len(p) for p in pieces])
     ends = np.cumsum(lengths)
-    symbols = _symbols(np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8))
-    positions = np.arange(len(symbols))
-    place = positions - np.repeat(ends - lengths, lengths)
-    rest = np.repeat(ends, lengths) - 1 - positions
-    cuts = np.unique([0, *ends[np.flatnonzero(np.diff(ends // SHARD_BYTES))].tolist(), len(symbols)])
-    orders, transforms, short = [], [], []
-    for begin, end in zip(cuts, cuts[1:]):
-        ended = begin + np.flatnonzero(rest[begin:end] < SYMBOL)
-        order = _suffixes(positions[begin:end], ended, place, symbols)
-        orders.append(order)
-        transforms.append(np.where(place[order] >= SYMBOL, symbols[order - SYMBOL].astype(np.int64), -1))
-        short.append(len(ended))
-    shard, interval = merge_transforms(transforms, short)
-    suffix = np.empty(len(shard), np.int64)
-    for n, order in enumerate(orders):
-        suffix[shard == n] = order
-    whole = rest[suffix] >= WINDOW
-    suffix, interval = suffix[whole], interval[whole]
-    times = np.bincount(interval, weights=np.repeat(copies, lengths)[suffix])
+    symbols = _symbols(np.frombuffer(b"".join(pieces), np.uint8))
+    starts = np.flatnonzero(np.arange(len(symbols)) + WINDOW <= np.repeat(ends, lengths))
+    shards = np.split(starts, range(SHARD_WINDOWS, len(starts), SHARD_WINDOWS))
+    orders, transforms = zip(*[transform(shard, symbols) for shard in shards])
+    shard, interval = merge_transforms(transforms)
+    window = np.empty(len(shard), np.int64)
+    window[np.argsort(shard, kind="stable")] = np.concatenate(orders)
+    times = np.bincount(interval, weights=np.repeat(copies, lengths)[window])
     repeated = np.zeros(len(symbols) + 1, np.int8)
-    repeated[suffix[times[interval] > 1]] = 1
+    repeated[window[times[interval] > 1]] = 1
     change = np.diff(repeated, prepend=0)
     first, last = np.flatnonzero(change > 0), np.flatnonzero(change < 0) - 1
     piece = np.searchsorted(ends, first, "right")
-    return list(zip(piece.tolist(), place[first].tolist(), place[last].tolist()))
+    begin = (ends - lengths)[piece]
+    return list(zip(piece.tolist(), (first - begin).tolist(), (last - begin).tolist()))
 
 
 def _merge_pieces(pieces: pa.Table) -> pa.Table:
@@ -266,11 +260,11 @@ def remove_repeated_text(docs: DataFrame, doc_id: str, text: str, task_bytes: in
     wanted = pieces.join(common, "key", "left").groupBy("place.text_id").agg(F.collect_list(F.struct(
         "piece_id", "copies", "place.start", "windows", F.pmod(F.xxhash64("key"), F.lit(tasks)).alias("task"),
         "common")).alias("pieces"))
-    cut = long.dropDuplicates(["text_id"]).join(wanted, "text_id").select("text", F.explode("pieces").alias("p")).select(
+    cut = long.dropDuplicates(["text_id"]).join(wanted, "text_id").select("text", F.explode("pieces").alias("p"))
+    cut = saved(cut.select(
         "p.piece_id", "p.copies", "p.task", F.col("p.common").isNotNull().alias("common"),
         F.substring("text", (F.col("p.start") + 1).cast("int"),
-                    (F.col("p.windows") + WINDOW - 1).cast("int")).alias("piece"))
-    cut = saved(cut, "cut-pieces")
+                    (F.col("p.windows") + WINDOW - 1).cast("int")).alias("piece")), "cut-pieces")
     merged = cut.where("NOT common").groupBy("task").applyInArrow(_merge_pieces, FOUND)
     found = merged.unionByName(_hashed_windows(cut.where("common")))
 
