@@ -131,9 +131,12 @@ def learn_languages(labelled: DataFrame, text: str, language: str, key: str, row
     """
     rows = (labelled.select(F.col(text).alias("text"), F.col(language).alias("language"), F.col(key).alias("key"))
             .where("text IS NOT NULL AND language IS NOT NULL AND key IS NOT NULL"))
-    sizes = rows.groupBy("language").agg(F.count("*").alias("size"))
-    chosen = rows.join(sizes, "language").where(
-        F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < (1 << 20) * rows_per_language / F.col("size"))
+    # One number for each language; joining them instead would gather a common language in one task.
+    sizes = {r.language: r["count"] for r in rows.groupBy("language").count().collect()}
+    if not sizes:
+        return LanguageFilters((), np.zeros((1, 1), np.uint64))
+    shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / n))])
+    chosen = rows.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < shares[F.col("language")] * (1 << 20))
     counts = (chosen.select("language", "text").mapInPandas(_gram_counts, "language string, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     total = F.sum("n").over(Window.partitionBy("language"))
