@@ -20,8 +20,8 @@ from wakeline.functions import projection, timeparse
 from wakeline.functions.projection import mercator_x, mercator_y
 from wakeline.functions.timeparse import time_parts
 from wakeline.operators import aggregates as A
-from wakeline.operators import (cleaning, drift, features, fleet, grounds, labels, ordering, phases, profile, quality,
-                                steps)
+from wakeline.operators import (areas, cleaning, drift, features, fleet, grounds, labels, ordering, phases, profile,
+                                quality, steps)
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.steps import (ordered_motion, step_columns_geo, step_columns_planar,
                                       track_table, with_xy)
@@ -405,6 +405,23 @@ def fleet_positions(spark: SparkSession, root: str) -> DataFrame:
     return fleet.positions_at_hours(_fixes(spark, root))
 
 
+def area_reports(spark: SparkSession, root: str, ship: int | None = None) -> DataFrame:
+    """All reports from the waters of one vessel, by default the first test vessel with a fix.
+
+    The reports are kept in a table ordered by place, built once for each state of the input.
+    """
+    key = input_fingerprint(spark, root) + code_key(areas, cleaning, ordering, steps, timeparse, projection)
+    stored = kept_table(spark, f"places-{key}", lambda: areas.by_place(
+        track_reports(spark, root).where(cleaning.on_earth()).select(
+            "split", "ship", "src_file", "line_no", "ts", "lat", "lon")))
+    files = kept_table(spark, f"place-files-{key}", lambda: areas.file_extents(stored))
+    fixes = _fixes(spark, root)
+    if ship is None:
+        ship = fixes.where(F.col("split") == T.TEST).agg(F.min("ship")).first()[0]
+    box = areas.extent(fixes.where(F.col("ship") == ship)).first().asDict()
+    return areas.reports_within(stored, files, box) if None not in box.values() else stored.where(F.lit(False))
+
+
 def fishing_grounds(spark: SparkSession, root: str) -> DataFrame:
     """The connected sea areas that hold half of each fishing method's slow reports."""
     reports = track_reports(spark, root, T.TRAIN)

@@ -466,3 +466,14 @@ UNION ALL
 SELECT ship, ts, lat, lon, 0 FROM fixes WHERE date_trunc('hour', ts) = ts""")
 
 REFERENCE_SQL["fleet_positions"] = FLEET_POSITIONS_SQL
+
+AREA_REPORTS_SQL = with_common_tables("""
+, good AS (SELECT * FROM valid WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+fixes AS (SELECT * FROM good WHERE NOT (lat = 0 AND lon = 0)),
+box AS (
+  SELECT min(lat) AS south, max(lat) AS north, min(lon) AS west, max(lon) AS east
+  FROM fixes WHERE ship = (SELECT min(ship) FROM fixes WHERE split = 'test'))
+SELECT split, ship, src_file, line_no, ts, lat, lon FROM good, box
+WHERE lat BETWEEN south AND north AND lon BETWEEN west AND east""")
+
+REFERENCE_SQL["area_reports"] = AREA_REPORTS_SQL
