@@ -70,7 +70,7 @@ def positions_at_hours(reports: DataFrame, longest_gap: int = 2 * 3600) -> DataF
                         F.when(reported, 0).otherwise(at - before).cast("long").alias("gap_seconds"))
 
 
-def _position(lat: Column, lon: Column) -> dict[str, Column]:
+def earth_position(lat: Column, lon: Column) -> dict[str, Column]:
     """Kilometres from the centre of the earth along three axes."""
     lat, lon = F.radians(lat), F.radians(lon)
     return {"px": EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon), "py": EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon),
@@ -94,7 +94,7 @@ def vessel_encounters(reports: DataFrame, within_km: float = 5.0, within_seconds
     execution splits where a harbour makes a cell crowded.
     """
     placed = reports.select("ship", "lat", "lon", "ts", F.unix_seconds(F.col("ts").cast("timestamp")).alias("pt"),
-                            *[c.alias(n) for n, c in _position(F.col("lat"), F.col("lon")).items()])
+                            *[c.alias(n) for n, c in earth_position(F.col("lat"), F.col("lon")).items()])
     # A straight line is never longer than the way along the surface; the
     # thousandth of a kilometre covers rounding.
     axes = {"px": (CELL_KM, within_km + 1e-3), "py": (CELL_KM, within_km + 1e-3), "pz": (CELL_KM, within_km + 1e-3),

@@ -20,8 +20,8 @@ from wakeline.functions import projection, timeparse
 from wakeline.functions.projection import mercator_x, mercator_y
 from wakeline.functions.timeparse import time_parts
 from wakeline.operators import aggregates as A
-from wakeline.operators import (areas, cleaning, drift, features, fleet, grounds, labels, ordering, phases, profile,
-                                quality, steps)
+from wakeline.operators import (areas, beacons, cleaning, drift, features, fleet, grounds, labels, ordering, phases,
+                                profile, quality, steps)
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.steps import (ordered_motion, step_columns_geo, step_columns_planar,
                                       track_table, with_xy)
@@ -405,6 +405,11 @@ def fleet_positions(spark: SparkSession, root: str) -> DataFrame:
     return fleet.positions_at_hours(_fixes(spark, root))
 
 
+def link_beacon_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Every vessel's track segments, linked to the beacons that may have sent them."""
+    return beacons.link_beacons(_fixes(spark, root))
+
+
 def area_reports(spark: SparkSession, root: str, ship: int | None = None) -> DataFrame:
     """All reports from the waters of one vessel, by default the first test vessel with a fix.
 
