@@ -21,7 +21,7 @@ from wakeline.functions.projection import mercator_x, mercator_y
 from wakeline.functions.timeparse import time_parts
 from wakeline.operators import aggregates as A
 from wakeline.operators import (areas, beacons, cleaning, drift, features, fleet, grounds, labels, ordering, phases,
-                                profile, quality, steps)
+                                profile, quality, smoothing, steps)
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.steps import (ordered_motion, step_columns_geo, step_columns_planar,
                                       track_table, with_xy)
@@ -410,6 +410,11 @@ def link_beacon_tracks(spark: SparkSession, root: str) -> DataFrame:
     return beacons.link_beacons(_fixes(spark, root))
 
 
+def repair_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Every report with a position on earth, marked if it is a jump, and its place on the smoothed track."""
+    return smoothing.repair_tracks(track_reports(spark, root).where(cleaning.on_earth()))
+
+
 def area_reports(spark: SparkSession, root: str, ship: int | None = None) -> DataFrame:
     """All reports from the waters of one vessel, by default the first test vessel with a fix.
 
