@@ -54,15 +54,18 @@ def with_folds(train_inputs: DataFrame, name: str, k: int, seed: int, key: str,
 def cross_validate_boosted(train_inputs: DataFrame, test_inputs: DataFrame, columns: Sequence[str],
                            n_classes: int, store: str, k: int = 5, seed: int = 42,
                            settings: B.BoostingSettings = B.BoostingSettings(),
-                           key: str = "ship", label: str = "label") -> CrossValidation:
+                           key: str = "ship", label: str = "label",
+                           left_out: DataFrame | None = None) -> CrossValidation:
     """Cross-validate softmax boosted trees; see ``boosting``.
 
     ``train_inputs`` holds (key, label, *columns), ``test_inputs``
-    (key, *columns). Folds and models are kept under the name ``store``.
+    (key, *columns). Folds and models are kept under the name ``store``. Rows
+    with a key in ``left_out`` have a fold and are scored, but train no model.
     """
     data = with_folds(train_inputs, f"{store}/data", k, seed, key, label)
+    fitted = data if left_out is None else data.join(left_out.select(key), key, "left_anti")
     nodes = kept_table(data.sparkSession, f"{store}/nodes",
-                       lambda: B.fit_folds(data, columns, n_classes, k, settings, key, label))
+                       lambda: B.fit_folds(fitted, columns, n_classes, k, settings, key, label))
     trees = nodes.toPandas()  # bounded by folds, rounds, classes and depth
     scorers = [lambda df, own=own: df.withColumn("prob", B.class_probabilities(own, df, columns, n_classes))
                for _, own in trees.groupby("fold")]

@@ -222,8 +222,9 @@ def places_in_chains(links: DataFrame) -> DataFrame:
     while seen.where("moved").take(1):
         further = seen.select(F.col("b").alias("head"), F.col("head").alias("next"), F.col("steps").alias("more"))
         seen = _written(seen.join(further, "head", "left").select(
-            "b", F.coalesce("next", "head").alias("head"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            F.col("next").isNotNull().alias("moved")), "chains")
+            "b", F.coalesce("next", "head").alias("head"),
+            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("next").isNotNull().alias("moved")),
+            "chains")
     return seen.drop("moved")
 
 

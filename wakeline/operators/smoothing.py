@@ -25,7 +25,7 @@ NEIGHBOURS, JUMP_DEGREES = 3, 0.5
 # How much a bend of the course weighs against distance from the reports, with time in hours.
 STIFFNESS = 0.01
 # Report times are whole seconds, so a span has at most this many.
-SPAN_SECONDS = 1 << 18
+SPAN_SECONDS = 1 << 19
 
 ENDS = ("ship long, piece long, span long, at array<long>, ties array<double>, pull array<double>, "
         "middle array<double>, known long")
@@ -114,7 +114,7 @@ def _reduce(times: pd.DataFrame) -> pd.DataFrame:
 
 
 def _solve_ends(spans: pd.DataFrame) -> pd.DataFrame:
-    """The states at the ends of all spans of one piece; there is at most one span for every three days of the year."""
+    """The states at the ends of all spans of one piece; there is at most one span for every six days of the year."""
     spans = spans.sort_values("span", ignore_index=True)
     middle = spans["middle"][spans["known"].to_numpy().argmax()]
     sizes = [len(pull) // 2 for pull in spans["pull"]]
@@ -151,6 +151,16 @@ def _fill_in(times: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
     return times[["ship", "piece", "at"]].assign(lat_smooth=course[:, 0], lon_smooth=course[:, 1])
 
 
+def _solve_whole(times: pd.DataFrame) -> pd.DataFrame:
+    """The course of a piece that lies within one span."""
+    times = times.sort_values("at", ignore_index=True)
+    middle, known = _middle(times), (times["reports"] > 0).sum()
+    course = np.full((len(times), 2), middle if known else np.nan)
+    if known > 1:
+        course += solve_chain(*_chain(times, middle))[:, 0]
+    return times[["ship", "piece", "at"]].assign(lat_smooth=course[:, 0], lon_smooth=course[:, 1])
+
+
 def mark_jumps(pieces: DataFrame) -> DataFrame:
     """Add ``jump``: whether a report is far from the median of those around it in its piece."""
     around = Window.partitionBy("ship", "piece").orderBy("seq").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
@@ -179,10 +189,16 @@ def repair_tracks(reports: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataF
     times = written(marked.groupBy("ship", "piece", "at").agg(
         F.count(steady).alias("reports"), *[F.avg(F.when(steady, F.col(c))).alias(c) for c in ("lat", "lon")])
         .withColumn("span", F.floor(F.col("at") / span_seconds)), "times")
-    span = ["ship", "piece", "span"]
-    ends = times.groupBy(*span).applyInPandas(_reduce, ENDS).groupBy("ship", "piece").applyInPandas(
-        _solve_ends, SOLVED_ENDS)
-    course = times.groupBy(*span).cogroup(ends.groupBy(*span)).applyInPandas(_fill_in, COURSE)
+    piece, span = ["ship", "piece"], ["ship", "piece", "span"]
+    long = times.groupBy(*piece).agg(F.min("span").alias("first"), F.max("span").alias("last")).where("first < last")
+    # Groups are small in bytes but not in work, so their number of tasks is fixed.
+    tasks = int(times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole = times.join(long, piece, "left_anti").repartition(tasks, *piece)
+    parts = times.join(long, piece, "left_semi").repartition(tasks, *span)
+    ends = (parts.groupBy(*span).applyInPandas(_reduce, ENDS).repartition(tasks, *piece)
+            .groupBy(*piece).applyInPandas(_solve_ends, SOLVED_ENDS))
+    course = whole.groupBy(*piece).applyInPandas(_solve_whole, COURSE).unionByName(
+        parts.groupBy(*span).cogroup(ends.groupBy(*span)).applyInPandas(_fill_in, COURSE))
     return marked.join(course, ["ship", "piece", "at"]).select(
         "ship", "src_file", "line_no", "lat", "lon", "jump",
         *[F.nanvl(c, F.lit(None).cast("double")).alias(c) for c in ("lat_smooth", "lon_smooth")])

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import stats
-from wakeline.learning import boosting, crossval, embedding
+from wakeline.learning import boosting, crossval, embedding, label_checks
 from wakeline.learning.crossval import CrossValidation, ForestSettings, cross_validate_boosted, cross_validate_forest
 from wakeline.learning.evaluation import confusion_counts, macro_f1
 from wakeline.learning.embedding import track_embeddings
@@ -311,5 +311,24 @@ def prune_model_inputs(spark: SparkSession, root: str, keep: int = 34) -> DataFr
     return sets.join(overall, "input_set")
 
 
+def suspect_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Training vessels whose fishing method is probably another than their label says.
+
+    Trains the degree-based fold models again without them, on the same folds, and
+    writes the macro-F1 over all labelled vessels before and after as a table.
+    """
+    run = classify(spark, root, GEO)
+    store = f"{run.store}/suspects-{code_key(label_checks)}"
+    found = kept_table(spark, f"{store}/found", lambda: label_checks.suspects(run.cv.oof, run.n_classes))
+    again = cross_validate_boosted(run.train_inputs, run.test_inputs, run.feature_set.inputs, run.n_classes, store,
+                                   settings=run.feature_set.settings, left_out=found)
+    run.fold_scores().withColumn("trained_on", F.lit("all")).unionByName(
+        macro_f1(again.oof).withColumn("trained_on", F.lit("unsuspected"))).write.parquet(
+        _submission_path(spark, "suspect-label-scores"))
+    names = run.classes.select("label", "type")
+    return (found.join(names, "label").join(names.toDF("likely", "likely_type"), "likely")
+            .select("ship", "type", F.col("likely_type").alias("likely"), "prob_type", "prob_likely", "bar"))
+
+
 if __name__ == "__main__":
     main()
