@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import uuid
 
 import numpy as np
@@ -105,3 +106,13 @@ def test_boosted_cross_validation_quality_and_laws(spark, model_inputs):
     assert scores.count() == 5 * len(features.GEO_MODEL_INPUTS)
     assert scores.agg(F.sum("score")).first()[0] == cv.nodes.where("feature >= 0").count()
     assert cv.test.count() == test.count()
+
+
+def test_growing_a_tree_needs_little_memory_beside_its_rows():
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(40_000, 30)), rng.integers(0, 3, 40_000)
+    tracemalloc.start()
+    B.fit_fold(x, y, x[:100], y[:100], 3, B.BoostingSettings(max_rounds=2))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * x.nbytes
