@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wakeline.learning import boosting as B
+from wakeline.learning import crossval
 from wakeline.learning.crossval import cross_validate_boosted
 from wakeline.learning.evaluation import argmax_class, confusion_counts, ensemble_average, macro_f1
 from wakeline.learning.folds import stratified_folds
@@ -116,3 +117,20 @@ def test_growing_a_tree_needs_little_memory_beside_its_rows():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 6 * x.nbytes
+
+
+def test_a_forest_of_few_rows_grows_in_one_task(spark, monkeypatch, tmp_path):
+    tasks = []
+
+    class Forest(crossval.RandomForestClassifier):
+        def fit(self, rows):
+            tasks.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    monkeypatch.setattr(crossval, "RandomForestClassifier", Forest)
+    monkeypatch.setattr(crossval, "kept_table", lambda spark, name, build: build().repartition(6))
+    rows = spark.range(60).selectExpr("id AS ship", "CAST(id % 2 AS int) AS label", "CAST(id % 2 + id / 100 AS double) AS x")
+    settings = crossval.ForestSettings(num_trees=3, max_depth=2)
+    cv = crossval.cross_validate_forest(rows, rows.drop("label"), ["x"], 2, "few", k=2, settings=settings)
+    assert cv.oof.where("pred_code = label").count() == 60
+    assert tasks == [1, 1]
