@@ -3,6 +3,7 @@ import tracemalloc
 import uuid
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +135,18 @@ def test_a_forest_of_few_rows_grows_in_one_task(spark, monkeypatch, tmp_path):
     cv = crossval.cross_validate_forest(rows, rows.drop("label"), ["x"], 2, "few", k=2, settings=settings)
     assert cv.oof.where("pred_code = label").count() == 60
     assert tasks == [1, 1]
+
+
+def test_quick_sums_of_large_nodes_choose_the_same_splits(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 5))
+    x[:, 3] = 2 * x[:, 1]  # ties between columns
+    x[rng.random(x.shape) < 0.05] = np.nan
+    y = (x[:, 1] > 0).astype(int) + (x[:, 2] * x[:, 4] > 0.2)
+    settings = B.BoostingSettings(max_rounds=8)
+
+    def nodes(few_rows):
+        monkeypatch.setattr(B, "FEW_ROWS", few_rows)
+        return B.fit_fold(x[:2500], y[:2500], x[2500:], y[2500:], 3, settings)[0]
+
+    pd.testing.assert_frame_equal(nodes(100), nodes(1 << 20), check_exact=True)
