@@ -40,3 +40,13 @@ def test_selected_quantiles_read_the_value_counts_once(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def test_lines_are_shuffled_before_copies_are_combined(spark):
+    from wakeline.operators import cleaning
+    points = spark.createDataFrame([("a.csv", n, "1030 12:06:13") for n in (1, 1, 5000, 5000, 5001)],
+                                   "src_file string, line_no long, time string")
+    lines = cleaning.distinct_lines(points)
+    plan = _plan(lines)
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(r.line_no for r in lines.collect()) == [1, 5000, 5001]
