@@ -26,10 +26,10 @@ def segment_reports(tracks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -
     steps = ordered_motion(tracks)
     dt = seconds_between(F.col("prev_ts"), F.col("ts"))
     brk = (F.when(F.col("prev_ts").isNull(), 1).when(dt > gap_seconds, 1).when(dt < 0, 1).otherwise(0))
-    steps = steps.withColumn("_break", brk)
     step_len = F.sqrt((F.col("lon") - F.col("prev_lon")) ** 2 + (F.col("lat") - F.col("prev_lat")) ** 2)
-    return (running_sum(steps, "_break", "segment")
-            .withColumn("step_len", F.when(F.col("_break") == 0, step_len)))
+    # The length comes before the running count, whose shuffle then needs no earlier positions.
+    steps = steps.withColumns({"_break": brk, "step_len": F.when(brk == 0, step_len)})
+    return running_sum(steps, "_break", "segment")
 
 
 def track_segments(tracks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
