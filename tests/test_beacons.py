@@ -82,6 +82,33 @@ def test_links_cost_the_least(spark, seed, count, width, days):
     assert len(chains) < count
 
 
+def scattered(seed, count, width, days):
+    rng = random.Random(seed)
+    return [(7, "a", n + 1, (count - n) * days * 86400 // count, 30 + rng.random() * width / 4,
+             120 + rng.random() * width) for n in range(count)]
+
+
+def test_ship_over_many_waters_is_settled_at_once(spark, monkeypatch):
+    written = []
+    keep = beacons._written
+    monkeypatch.setattr(beacons, "_written", lambda df, name: written.append(name) or keep(df, name))
+    links = keep(beacons.possible_links(beacons.track_pieces(reports_of(spark, scattered(4, 150, 16.0, 20)))), "links")
+    assert beacons.cheapest_links(links).count() > 0
+    assert written.count("ends") == 1
+
+
+def test_ship_divided_into_blocks_costs_hardly_more(spark):
+    count, reach, rows = 150, beacons.Reach(), scattered(5, 150, 3.0, 14)
+    pieces = beacons._written(beacons.track_pieces(reports_of(spark, rows)), "pieces")
+    links = beacons._written(beacons.possible_links(pieces), "links")
+    assert beacons._scales(links, reach, 20).collect() == [(7, 1.0)]
+    chosen = beacons.cheapest_links(links, most_links=20).join(links, ["a", "b"]).collect()
+    assert len({r.a for r in chosen}) == len({r.b for r in chosen}) == len(chosen) > 0
+    cost = sum(r.km for r in chosen) + reach.unlinked_km * (count - len(chosen))
+    least = least_cost(rows, reach)
+    assert least - 1e-6 <= cost <= least * (1 + beacons.TOLERANCE) + beacons.LEAST_RISE * count
+
+
 def test_tracks_cut_apart_are_put_together(spark):
     # Four beacons on courses of their own; each reports for an hour and pauses for five.
     rows = []
