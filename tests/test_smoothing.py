@@ -4,6 +4,7 @@ import random
 from statistics import median
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,21 @@ def test_spans_agree_with_the_whole_spline(spark, span_seconds):
             assert [found[r[0], r[2]][name] for r in piece] == pytest.approx(want, abs=2e-6)
 
 
+@pytest.mark.parametrize("span_seconds", [9000, 700])
+def test_long_pieces_are_solved_in_spans(spark, monkeypatch, span_seconds):
+    monkeypatch.setattr(smoothing, "WHOLE_TIMES", 1)
+    test_spans_agree_with_the_whole_spline(spark, span_seconds)
+
+
+def test_pieces_solved_together_keep_apart():
+    times = pd.DataFrame([(ship, piece, 1800 * n, 1, v + 5 * piece, 120 + v + 5 * piece) for ship in (1, 2)
+                          for piece in (0, 1) for n, v in enumerate([0.0, 0.1, 0.0])],
+                         columns=["ship", "piece", "at", "reports", "lat", "lon"])
+    found = smoothing._solve_whole(times.sample(frac=1, random_state=1)).sort_values(["ship", "piece", "at"])
+    alone = [0.013953, 0.072093, 0.013953]
+    assert found["lat_smooth"].tolist() == pytest.approx([v + 5 * p for _ in (1, 2) for p in (0, 1) for v in alone], abs=1e-6)
+
+
 def test_pieces_without_a_course(spark):
     # Two reports far apart are both jumps; at one time there is nothing but a mean.
     rows = [(1, "a", 1, 0, 10.0, 10.0), (1, "a", 2, 60, 12.0, 10.0),

@@ -2,7 +2,7 @@
 
 The smooth course is the cubic smoothing spline of each piece of a track. Position
 and speed at the report times make it a chain in which only neighbours are tied
-together. A long piece is cut into spans of time: every span is first reduced to
+together. Many short pieces are solved at once. A long piece is cut into spans of time: every span is first reduced to
 what its two ends need to know of it, the ends of a piece's spans are solved
 together, and each span then fills in its inside. The result is that of the whole
 piece at once.
@@ -26,6 +26,8 @@ NEIGHBOURS, JUMP_DEGREES = 3, 0.5
 STIFFNESS = 0.01
 # Report times are whole seconds, so a span has at most this many.
 SPAN_SECONDS = 1 << 19
+# Pieces with up to so many times are solved whole, about as many times together.
+WHOLE_TIMES = 1 << 16
 
 ENDS = ("ship long, piece long, span long, at array<long>, ties array<double>, pull array<double>, "
         "middle array<double>, known long")
@@ -67,12 +69,13 @@ def solve_chain(own: np.ndarray, tie: np.ndarray, pull: np.ndarray) -> np.ndarra
 
 
 def _chain(times: pd.DataFrame, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The system of one span, with positions counted from ``middle``."""
+    """The system of one span or of whole pieces, with positions counted from ``middle``."""
     weight = times["reports"].to_numpy(float)
     own, pull = np.zeros((len(times), 2, 2)), np.zeros((len(times), 2, 2))
     own[:, 0, 0] = weight
     pull[:, 0] = weight[:, None] * np.where(weight[:, None] > 0, times[["lat", "lon"]].to_numpy(float) - middle, 0)
-    bend = bending(np.diff(times["at"].to_numpy()) / 3600)
+    tied = (times[["ship", "piece"]].diff().iloc[1:] == 0).all(axis=1).to_numpy()
+    bend = bending(np.where(tied, np.diff(times["at"].to_numpy()) / 3600, 1.0)) * tied[:, None, None]
     own[:-1] += bend[:, :2, :2]
     own[1:] += bend[:, 2:, 2:]
     return own, bend[:, :2, 2:], pull
@@ -152,12 +155,13 @@ def _fill_in(times: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
 
 
 def _solve_whole(times: pd.DataFrame) -> pd.DataFrame:
-    """The course of a piece that lies within one span."""
-    times = times.sort_values("at", ignore_index=True)
-    middle, known = _middle(times), (times["reports"] > 0).sum()
-    course = np.full((len(times), 2), middle if known else np.nan)
-    if known > 1:
-        course += solve_chain(*_chain(times, middle))[:, 0]
+    """The courses of whole pieces, which are one chain without ties between them."""
+    times = times.sort_values(["ship", "piece", "at"], ignore_index=True)
+    pieces = times.assign(known=times["reports"] > 0).groupby(["ship", "piece"])
+    course = pieces[["lat", "lon"]].transform("mean").to_numpy(float)
+    bent = pieces["known"].transform("sum").to_numpy() > 1
+    if bent.any():
+        course[bent] += solve_chain(*_chain(times[bent], course[bent]))[:, 0]
     return times[["ship", "piece", "at"]].assign(lat_smooth=course[:, 0], lon_smooth=course[:, 1])
 
 
@@ -190,14 +194,18 @@ def repair_tracks(reports: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataF
         F.count(steady).alias("reports"), *[F.avg(F.when(steady, F.col(c))).alias(c) for c in ("lat", "lon")])
         .withColumn("span", F.floor(F.col("at") / span_seconds)), "times")
     piece, span = ["ship", "piece"], ["ship", "piece", "span"]
-    long = times.groupBy(*piece).agg(F.min("span").alias("first"), F.max("span").alias("last")).where("first < last")
+    long = times.groupBy(*piece).agg(
+        F.min("span").alias("first"), F.max("span").alias("last"), F.count("*").alias("times")).where(
+        (F.col("first") < F.col("last")) & (F.col("times") > WHOLE_TIMES))
     # Groups are small in bytes but not in work, so their number of tasks is fixed.
     tasks = int(times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    whole = times.join(long, piece, "left_anti").repartition(tasks, *piece)
+    groups = times.count() // WHOLE_TIMES + 1
+    whole = times.join(long, piece, "left_anti").withColumn(
+        "group", F.pmod(F.xxhash64(*piece), F.lit(groups))).repartition(tasks, "group")
     parts = times.join(long, piece, "left_semi").repartition(tasks, *span)
     ends = (parts.groupBy(*span).applyInPandas(_reduce, ENDS).repartition(tasks, *piece)
             .groupBy(*piece).applyInPandas(_solve_ends, SOLVED_ENDS))
-    course = whole.groupBy(*piece).applyInPandas(_solve_whole, COURSE).unionByName(
+    course = whole.groupBy("group").applyInPandas(_solve_whole, COURSE).unionByName(
         parts.groupBy(*span).cogroup(ends.groupBy(*span)).applyInPandas(_fill_in, COURSE))
     return marked.join(course, ["ship", "piece", "at"]).select(
         "ship", "src_file", "line_no", "lat", "lon", "jump",
