@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +72,13 @@ def test_grounds_equal_a_plain_search(spark, seed):
     found = grounds.fishing_grounds(spark.createDataFrame(rows, "ship long, lat double, lon double"),
                                     spark.createDataFrame(vessels, "ship long, type string"))
     assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_pieces_divided_together_keep_apart():
+    speeds = [3.0] * 20 + [12.0] * 20
+    pieces = pd.DataFrame([(ship, piece, n + 1, "a", n + 1, pd.Timestamp(2000, 1, 1), v)
+                           for ship in (1, 2) for piece in (0, 1) for n, v in enumerate(speeds)],
+                          columns=["ship", "piece", "seq", "src_file", "line_no", "ts", "v"])
+    found = phases._phases_of(pieces.sample(frac=1, random_state=1))
+    assert found[["ship", "line_no", "reports", "v_mean"]].to_numpy().tolist() == [
+        [ship, line, 20, v] for ship in (1, 2) for _ in (0, 1) for line, v in ((1, 3.0), (21, 12.0))]
