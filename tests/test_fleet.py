@@ -62,6 +62,14 @@ def test_encounters_equal_all_pairs_also_at_date_line_and_pole(spark):
     assert all(got[k][0] == len(v) and math.isclose(got[k][1], min(v), abs_tol=1e-6) for k, v in want.items())
 
 
+def test_reports_that_may_have_met_are_compared_without_trigonometry(spark):
+    df = spark.createDataFrame([(1, 10.0, 20.0, 0), (2, 10.0, 20.01, 60)], "ship long, lat double, lon double, s long")
+    met = fleet.vessel_encounters(df.withColumn("ts", F.timestamp_seconds("s").cast("timestamp_ntz")))
+    joins = [line for line in met._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any(f"{name}(" in line.upper() for line in joins for name in ("SIN", "COS", "RADIANS"))
+    assert [(r.ship_a, r.ship_b, r.meetings) for r in met.collect()] == [(1, 2, 1)]
+
+
 def test_streamed_predictions_rest_on_whole_tracks(spark):
     schema = "ship bigint, lat double, lon double, v double, d double, time string, type string, src_file string, line_no bigint"
     base = tempfile.mkdtemp(prefix="wakeline-classes-")
