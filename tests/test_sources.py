@@ -83,6 +83,16 @@ def test_read_chosen_files_only(spark, landing):
     assert df.count() == 40 and df.agg(F.max("line_no")).first()[0] == 40
 
 
+def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, landing, monkeypatch):
+    from wakeline.streaming import ingest
+    setting, seen, write = "spark.sql.sources.parallelPartitionDiscovery.parallelism", [], ingest._write_batch
+    monkeypatch.setattr(ingest, "_write_batch", lambda *a: (seen.append(int(spark.conf.get(setting))), write(*a)))
+    base, before = tempfile.mkdtemp(prefix="wakeline-ingest-"), spark.conf.get(setting)
+    ingest_once(spark, IngestPaths(str(landing), f"{base}/points", f"{base}/quarantine", f"{base}/_checkpoint"))
+    assert seen and max(seen) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting) == before
+
+
 def test_ingest_is_exactly_once_across_restarts_and_relanding(spark, landing):
     watched = tempfile.mkdtemp(prefix="wakeline-watched-")
     base = tempfile.mkdtemp(prefix="wakeline-ingest-")
