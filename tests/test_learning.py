@@ -150,3 +150,9 @@ def test_quick_sums_of_large_nodes_choose_the_same_splits(monkeypatch):
         return B.fit_fold(x[:2500], y[:2500], x[2500:], y[2500:], 3, settings)[0]
 
     pd.testing.assert_frame_equal(nodes(100), nodes(1 << 20), check_exact=True)
+
+
+def test_a_million_vessels_send_the_class_counts_of_a_forest_twice():
+    settings = crossval.ForestSettings()
+    assert [-(-rows // settings.rows_per_task) for rows in (1, 500_000, 1_000_000)] == [1, 1, 2]
+    assert [settings.tasks(rows) for rows in (0, 1, 500_001)] == [1, 1, 2]
